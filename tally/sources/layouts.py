@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tally.sources.records import (
     CORRUPT_COLUMN,
     DEFAULT_BLOCK_LINES,
+    first_record_lines,
     mark_first_record,
     multi_line_records,
     single_line_records,
@@ -105,7 +106,7 @@ def records_of(lines: DataFrame, layout: Layout, block_lines: int = DEFAULT_BLOC
     else:
         recs = single_line_records(lines, text_col=layout.text_col).withColumn("n_lines", F.lit(1))
     if layout.header:
-        return mark_first_record(recs)
+        return mark_first_record(recs, first_record_lines(lines, layout.text_col))
     return recs.withColumn("is_header", F.lit(False))
 
 

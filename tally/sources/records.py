@@ -131,58 +131,78 @@ def _prefix_states(
     )
 
 
-def _segment_summary(df: DataFrame, keys: Sequence[str], order: str, prefix: str) -> DataFrame:
-    """End states of each segment for both start states (a composed two-state map)."""
+def _segment_summary(
+    df: DataFrame, keys: Sequence[str], order: str, prefix: str, *extra: Column
+) -> DataFrame:
+    """End states of each segment for both start states (a composed two-state map).
+
+    `extra` aggregates are computed in the same pass and kept.
+    """
     summary = df.groupBy(*keys).agg(
         F.max_by(F.col(f"{prefix}u"), F.when(F.col(f"{prefix}u").isNotNull(), F.col(order))).alias("u"),
         F.sum(f"{prefix}flip").alias("flips"),
+        *extra,
     )
+    extra_names = [c for c in summary.columns if c not in (*keys, "u", "flips")]
     return summary.select(
         *keys,
+        *extra_names,
         _xor(F.coalesce(F.col("u"), F.lit(False)), _odd(F.col("flips"))).alias("end_out"),
         _xor(F.coalesce(F.col("u"), F.lit(True)), _odd(F.col("flips"))).alias("end_in"),
     )
 
 
-def _line_start_states(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Adds `inside` (the line starts inside a quoted field) with a two-level scan."""
-    blocked = lines.withColumn(
-        "block", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint")
-    )
-    local = _prefix_states(blocked, ["file_name", "block"], "line_no", "o_out", "o_in", "l_")
-    blocks = _segment_summary(local, ["file_name", "block"], "line_no", "l_")
-    carried = _prefix_states(blocks, ["file_name"], "block", "end_out", "end_in", "b_").select(
-        "file_name", "block", F.col("b_before_out").alias("block_starts_inside")
-    )
-    return local.join(carried, ["file_name", "block"]).withColumn(
-        "inside",
-        F.when(F.col("block_starts_inside"), F.col("l_before_in")).otherwise(F.col("l_before_out")),
-    )
+def _block_of(line_no: Column, block_lines: int) -> Column:
+    return F.floor((line_no - 1) / F.lit(block_lines)).cast("bigint")
 
 
-def _running_last(df: DataFrame, value: str, out: str, block_lines: int) -> DataFrame:
-    """Adds `out`: the last non-NULL `value` at or before each line of its file (two levels)."""
-    blocked = df.withColumn(
-        "rl_block", F.floor((F.col("line_no") - 1) / F.lit(block_lines)).cast("bigint")
-    )
-    w = Window.partitionBy("file_name", "rl_block").orderBy("line_no")
-    local = blocked.withColumn(
-        "rl_local",
-        F.last(value, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    per_block = local.groupBy("file_name", "rl_block").agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col("line_no"))).alias("rl_last")
+def _record_lines(lines: DataFrame) -> DataFrame:
+    """Adds `inside` and `record_line` (first line of the line's record) to blocked lines.
+
+    Both are prefix scans over the file and are computed in one pass: inside
+    each (file, block) segment for both possible block start states, then
+    across block summaries (one row per block), which are broadcast back.
+    Input columns: file_name, block, line_no, o_out, o_in, nonempty.
+    """
+    keys = ["file_name", "block"]
+    local = _prefix_states(lines, keys, "line_no", "o_out", "o_in", "l_")
+    upto = Window.partitionBy(*keys).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    opens_if_out = ~F.col("l_before_out") & F.col("nonempty")
+    opens_if_in = ~F.col("l_before_in") & F.col("nonempty")
+    local = local.withColumn(
+        "ls_out", F.max(F.when(opens_if_out, F.col("line_no"))).over(upto)
+    ).withColumn("ls_in", F.max(F.when(opens_if_in, F.col("line_no"))).over(upto))
+
+    blocks = _segment_summary(
+        local,
+        keys,
+        "line_no",
+        "l_",
+        F.max(F.when(opens_if_out, F.col("line_no"))).alias("last_out"),
+        F.max(F.when(opens_if_in, F.col("line_no"))).alias("last_in"),
     )
-    wb = Window.partitionBy("file_name").orderBy("rl_block").rowsBetween(
+    scanned = _prefix_states(blocks, ["file_name"], "block", "end_out", "end_in", "b_")
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    carry = per_block.select(
-        "file_name", "rl_block", F.last("rl_last", ignorenulls=True).over(wb).alias("rl_carry")
+    carried = scanned.select(
+        *keys,
+        F.col("b_before_out").alias("block_starts_inside"),
+        F.max(
+            F.when(F.col("b_before_out"), F.col("last_in")).otherwise(F.col("last_out"))
+        ).over(earlier).alias("carry_start"),
     )
-    return (
-        local.join(carry, ["file_name", "rl_block"])
-        .withColumn(out, F.coalesce(F.col("rl_local"), F.col("rl_carry")))
-        .drop("rl_block", "rl_local", "rl_carry")
+    joined = local.join(F.broadcast(carried), keys)
+    inside = F.col("block_starts_inside")
+    return joined.select(
+        "file_name",
+        "line_no",
+        "raw",
+        "nonempty",
+        F.when(inside, F.col("l_before_in")).otherwise(F.col("l_before_out")).alias("inside"),
+        F.coalesce(
+            F.when(inside, F.col("ls_in")).otherwise(F.col("ls_out")), F.col("carry_start")
+        ).alias("record_line"),
     )
 
 
@@ -200,35 +220,30 @@ def multi_line_records(
     line_no is the record's first physical line. The record text is the file
     text from its first character up to the line break that ends it; inner
     line breaks are kept as written ("\\r\\n" stays). Empty lines outside
-    quotes are skipped. Single-line records, the common case, never leave
-    their partition after the scan; only lines of multi-line records are
-    grouped, each group being one record.
+    quotes are skipped.
+
+    The text of the lines is shuffled once, by (file, block), for both
+    prefix scans; only narrow flags go through the per-block summaries. Lines
+    are then grouped by record: the lines of a record sit next to each other
+    in a block, so the map-side partial aggregation assembles nearly every
+    record before that second shuffle.
     """
     if block_lines < 1:
         raise ValueError("block_lines must be at least 1")
     pattern = open_quote_pattern(delimiter, quote)
+    body = _without_cr(F.col(text_col))
     base = lines.select(
         F.col(file_col).alias("file_name"),
         F.col(line_col).alias("line_no"),
         F.col(text_col).alias("raw"),
-    ).withColumn("body", _without_cr(F.col("raw")))
-    base = base.withColumn("o_out", F.col("body").rlike(pattern)).withColumn(
-        "o_in", F.concat(F.lit(quote), F.col("body")).rlike(pattern)
+        body.rlike(pattern).alias("o_out"),
+        F.concat(F.lit(quote), body).rlike(pattern).alias("o_in"),
+        (body != "").alias("nonempty"),
+        _block_of(F.col(line_col), block_lines).alias("block"),
     )
-    states = _line_start_states(base, block_lines).withColumn(
-        "ends_inside",
-        F.when(F.col("inside"), F.col("o_in")).otherwise(F.col("o_out")),
-    )
-    starts = ~F.col("inside") & (F.col("body") != "")
-    single = states.where(starts & ~F.col("ends_inside")).select(
-        "file_name", "line_no", F.col("body").alias("record"), F.lit(1).alias("n_lines")
-    )
-    multi = states.where(F.col("inside") | (starts & F.col("ends_inside"))).withColumn(
-        "start_line", F.when(~F.col("inside"), F.col("line_no"))
-    )
-    multi = _running_last(multi, "start_line", "record_line", block_lines)
-    grouped = (
-        multi.groupBy("file_name", "record_line")
+    owned = _record_lines(base).where(F.col("inside") | F.col("nonempty"))
+    return (
+        owned.groupBy("file_name", "record_line")
         .agg(
             F.sort_array(F.collect_list(F.struct("line_no", "raw"))).alias("parts"),
             F.count(F.lit(1)).alias("n_lines"),
@@ -240,19 +255,35 @@ def multi_line_records(
             F.col("n_lines").cast("int").alias("n_lines"),
         )
     )
-    return single.unionByName(grouped)
 
 
-def mark_first_record(records: DataFrame, out: str = "is_header") -> DataFrame:
-    """Flags each file's first record (the header of files that carry one).
+def first_record_lines(
+    lines: DataFrame, text_col: str, file_col: str = "file_name", line_col: str = "line_no"
+) -> DataFrame:
+    """(file_name, first_line): each file's first non-empty line, where its first record starts.
 
-    The first line of every file is found with a per-file aggregate; that
-    table has one row per file and is joined back.
+    A file starts outside any quote and empty lines are skipped, so the first
+    non-empty line always opens the first record. One row per file.
     """
-    firsts = records.groupBy("file_name").agg(F.min("line_no").alias("_first_line"))
-    return records.join(firsts, "file_name").withColumn(
-        out, F.col("line_no") == F.col("_first_line")
-    ).drop("_first_line")
+    body = _without_cr(F.col(text_col))
+    return (
+        lines.where(body != "")
+        .groupBy(F.col(file_col).alias("file_name"))
+        .agg(F.min(line_col).alias("first_line"))
+    )
+
+
+def mark_first_record(records: DataFrame, firsts: DataFrame, out: str = "is_header") -> DataFrame:
+    """Flags each file's first record, given `first_record_lines` of the same lines.
+
+    The per-file table has one row per file and is joined back; it is built
+    from the raw lines, so the record assembly is not evaluated twice.
+    """
+    return (
+        records.join(firsts, "file_name", "left")
+        .withColumn(out, F.coalesce(F.col("line_no") == F.col("first_line"), F.lit(False)))
+        .drop("first_line")
+    )
 
 
 def string_schema(names: Sequence[str]) -> StructType:
