@@ -28,6 +28,17 @@ def parse_file(text: str, delimiter: str = ",", quote: str = '"', multi_line: bo
                         continue
                     in_quote = False
                     i += 1
+                    # After a closing quote, Spark's CSV reader drops white space and
+                    # control characters up to the delimiter; any other text makes the
+                    # field the quoted value in quotes followed by that text as written.
+                    j = i
+                    while j < n and ord(text[j]) <= 32 and text[j] not in (delimiter, "\n"):
+                        j += 1
+                    nxt = text[j] if j < n else "\n"
+                    if nxt in (delimiter, "\n"):
+                        i = j
+                    else:
+                        value = [quote, *value, quote]
                     continue
                 if ch == "\n":
                     if not multi_line:
@@ -51,6 +62,13 @@ def parse_file(text: str, delimiter: str = ",", quote: str = '"', multi_line: bo
             value.append(ch)
             i += 1
         end = i
+        if in_quote and end == n and text.endswith("\n"):
+            # A quote still open at the end of the file: the file's last line
+            # feed ends the last line, it is not part of the field.
+            end = n - 1
+            if value and value[-1] == "\n":
+                value.pop()
+            line_no -= 1
         raw = text[start:end]
         if raw.endswith("\r"):
             raw = raw[:-1]
