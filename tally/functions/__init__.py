@@ -4,18 +4,24 @@ from tally.functions.measures import (
     COUNT_PATTERN,
     age_bucket,
     enrolments,
+    is_blank,
+    is_padded,
     parse_count,
     parse_tally_day,
     percentage,
     share_sum,
+    strip_white_space,
 )
 
 __all__ = [
     "COUNT_PATTERN",
     "age_bucket",
     "enrolments",
+    "is_blank",
+    "is_padded",
     "parse_count",
     "parse_tally_day",
     "percentage",
     "share_sum",
+    "strip_white_space",
 ]

@@ -12,10 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign and ASCII digits, with surrounding white space allowed.
+# A count as a pattern: optional sign and ASCII digits, surrounding white space allowed.
 COUNT_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 # A tally day is exactly eight ASCII digits read as yyyyMMdd.
 TALLY_DAY_PATTERN = r"^[0-9]{8}$"
+# The Unicode White_Space characters: tab to carriage return, space, next line,
+# no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -23,9 +31,16 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_count(c: str | Column) -> Column:
-    """Text to a 64-bit count, or NULL when the text is not a whole number."""
-    digits = F.regexp_extract(_col(c), COUNT_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    """Text to a 64-bit count, or NULL when the text is not a whole number.
+
+    Spark's string-to-bigint `try_cast` is exactly the count rule: it drops
+    surrounding white space (and ASCII control characters), accepts one
+    optional sign and ASCII digits only, and gives NULL on overflow or any
+    other text ('1.5', '3e2', 'NA', full-width digits, ''). It behaves the
+    same whatever the session's ANSI setting, and is several times cheaper
+    than a regular expression.
+    """
+    return _col(c).try_cast("bigint")
 
 
 def parse_tally_day(c: str | Column) -> Column:
@@ -34,6 +49,35 @@ def parse_tally_day(c: str | Column) -> Column:
     return F.when(col.rlike(TALLY_DAY_PATTERN), F.try_to_date(col, "yyyyMMdd"))
 
 
+def strip_white_space(c: str | Column) -> Column:
+    """The text without leading and trailing Unicode white space."""
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
+
+
+def _is_white(ch: Column) -> Column:
+    return (ch != "") & (F.instr(F.lit(UNICODE_WHITE_SPACE), ch) > 0)
+
+
+def starts_with_white_space(c: str | Column) -> Column:
+    return _is_white(F.substring(_col(c), 1, 1))
+
+
+def ends_with_white_space(c: str | Column) -> Column:
+    return _is_white(F.substring(_col(c), -1, 1))
+
+
+def is_blank(c: str | Column) -> Column:
+    """Empty or only Unicode white space; the pattern runs only on values opening with white space."""
+    col = _col(c)
+    return F.when(starts_with_white_space(col), col.rlike(r"(?U)^\s+$")).otherwise(col == "")
+
+
+def is_padded(c: str | Column) -> Column:
+    """Not blank, with Unicode white space at the start or the end."""
+    col = _col(c)
+    return (starts_with_white_space(col) | ends_with_white_space(col)) & ~is_blank(col)
+
+
 def enrolments(generated: Column, rejected: Column) -> Column:
     """Applications of a tally row: generated plus rejected, NULL if either is."""
     return generated + rejected

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tally.functions import parse_count, parse_tally_day
+from tally.functions import is_blank, is_padded, parse_count, parse_tally_day, strip_white_space
 from tally.plans.enrolment_reports import over_enrolments
 from tally.plans.sql import count_sql, tally_day_sql
 from tally.sources.tables import ENROLMENT_COLUMNS
@@ -24,10 +24,6 @@ COUNT_COLUMNS = ("age", "generated", "rejected", "mobile_number", "email_id")
 PERIOD_START = dt.date(2015, 1, 1)
 PERIOD_END = dt.date(2016, 12, 31)
 
-# Unicode white space, for blank and padded values and name normalisation.
-_BLANK = r"(?U)^\s*$"
-_PADDED = r"(?U)^\s|\s$"
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def value_quality_profile(enrolments: DataFrame) -> DataFrame:
@@ -39,11 +35,10 @@ def value_quality_profile(enrolments: DataFrame) -> DataFrame:
     aggs = []
     for c in ENROLMENT_COLUMNS:
         v = F.col(c)
-        blank = v.rlike(_BLANK)
         aggs += [
             F.count_if(v.isNull()).alias(f"{c}__null"),
-            F.count_if(blank).alias(f"{c}__blank"),
-            F.count_if(~blank & v.rlike(_PADDED)).alias(f"{c}__padded"),
+            F.count_if(is_blank(v)).alias(f"{c}__blank"),
+            F.count_if(is_padded(v)).alias(f"{c}__padded"),
             (F.count_if(v.isNotNull() & parse_count(v).isNull()) if c in COUNT_COLUMNS
              else F.lit(None).cast("bigint")).alias(f"{c}__not_count"),
         ]
@@ -179,7 +174,7 @@ def state_name_variants(enrolments: DataFrame) -> DataFrame:
     states = enrolments.select("state").where(F.col("state").isNotNull())
     return (
         states.withColumn(
-            "normalised_state", F.lower(F.regexp_replace("state", _EDGE_SPACE, ""))
+            "normalised_state", F.lower(strip_white_space("state"))
         )
         .groupBy("normalised_state")
         .agg(

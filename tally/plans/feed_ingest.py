@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tally.functions import strip_white_space
 from tally.jobs import quarantine_ingest
 from tally.session import run_dir
 from tally.sources.layouts import (
@@ -164,7 +165,7 @@ def header_rows_in_feed(enrolment_lines: DataFrame) -> DataFrame:
     parsed = parse_lines(enrolment_lines, ENROLMENT_FEED).where(F.col(CORRUPT_COLUMN).isNull())
 
     def folded(c: str):
-        return F.lower(F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", ""))
+        return F.lower(strip_white_space(c))
 
     return parsed.where((folded("date") == "date") & (folded("state") == "state")).select(
         "file_name", "line_no"
