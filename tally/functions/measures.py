@@ -49,9 +49,6 @@ def parse_tally_day(c: str | Column) -> Column:
     return F.when(col.rlike(TALLY_DAY_PATTERN), F.try_to_date(col, "yyyyMMdd"))
 
 
-def strip_white_space(c: str | Column) -> Column:
-    """The text without leading and trailing Unicode white space."""
-    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def _is_white(ch: Column) -> Column:
@@ -66,6 +63,18 @@ def ends_with_white_space(c: str | Column) -> Column:
     return _is_white(F.substring(_col(c), -1, 1))
 
 
+def strip_white_space(c: str | Column) -> Column:
+    """The text without leading and trailing Unicode white space.
+
+    The pattern only runs on values that start or end with white space.
+    """
+    col = _col(c)
+    return F.when(
+        starts_with_white_space(col) | ends_with_white_space(col),
+        F.regexp_replace(col, r"(?U)^\s+|\s+$", ""),
+    ).otherwise(col)
+
+
 def is_blank(c: str | Column) -> Column:
     """Empty or only Unicode white space; the pattern runs only on values opening with white space."""
     col = _col(c)

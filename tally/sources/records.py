@@ -161,7 +161,10 @@ def _record_lines(lines: DataFrame) -> DataFrame:
 
     Both are prefix scans over the file and are computed in one pass: inside
     each (file, block) segment for both possible block start states, then
-    across block summaries (one row per block), which are broadcast back.
+    across block summaries (one row per block). The summaries are joined back
+    on (file, block); the lines are already partitioned that way, and Spark's
+    adaptive execution broadcasts the summaries when their measured size is
+    small.
     Input columns: file_name, block, line_no, o_out, o_in, nonempty.
     """
     keys = ["file_name", "block"]
@@ -192,7 +195,7 @@ def _record_lines(lines: DataFrame) -> DataFrame:
             F.when(F.col("b_before_out"), F.col("last_in")).otherwise(F.col("last_out"))
         ).over(earlier).alias("carry_start"),
     )
-    joined = local.join(F.broadcast(carried), keys)
+    joined = local.join(carried, keys)
     inside = F.col("block_starts_inside")
     return joined.select(
         "file_name",
