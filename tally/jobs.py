@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 
 from tally.plans import enrolment_reports as reports
 from tally.sinks.csv_export import export_csv
-from tally.sinks.parquet import PublishResult, publish_split
+from tally.sinks.parquet import PublishResult, publish_parquet, publish_split
 from tally.sources.layouts import Layout, parse_lines
 from tally.sources.records import CORRUPT_COLUMN, DEFAULT_BLOCK_LINES
 
@@ -105,7 +105,7 @@ def report_suite(enrolments: DataFrame, output_dir: str) -> DataFrame:
         suite = outputs[0]
         for part in outputs[1:]:
             suite = suite.unionByName(part)
-        suite.write.mode("overwrite").parquet(f"{output_dir}/reports")
+        publish_parquet(suite, f"{output_dir}/reports")
     finally:
         loaded.unpersist()
     return spark.read.parquet(f"{output_dir}/reports")

@@ -38,6 +38,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Creates a folder (and its parents) if it does not exist yet."""
+    fs, hpath = _hadoop(spark, path)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
+
+
 def _rename(spark: SparkSession, source: str, target: str) -> None:
     fs, src = _hadoop(spark, source)
     _, dst = _hadoop(spark, target)

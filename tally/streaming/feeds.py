@@ -13,7 +13,8 @@ instead of adding to it. Progress (which files were read) is recorded in the
 checkpoint folder, so a restarted query resumes with the next file.
 
 Running totals keep their per-key state in Spark's state store (complete
-output mode) and republish the whole totals table after each batch. The
+output mode) and publish the whole totals table after each batch as a new
+partition `snapshot=<batch id>`; `read_latest_totals` reads the newest. The
 watermarked variant keys on the tally day as event time and finalises a day
 once the newest day seen is more than the allowed lateness past it; lines
 for a finalised day are dropped.
@@ -27,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tally.functions import parse_count, parse_tally_day
+from tally.sinks.parquet import make_dirs, path_exists
 from tally.sources.layouts import ENROLMENT_FEED, Layout, parse_lines
 from tally.sources.records import CORRUPT_COLUMN
 
@@ -51,7 +53,12 @@ def lines_schema(layout: Layout) -> StructType:
 def landed_lines(
     spark: SparkSession, landing_dir: str, layout: Layout, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the raw lines of files landing in landing_dir, oldest file first."""
+    """A stream of the raw lines of files landing in landing_dir, oldest file first.
+
+    The folder is created when missing, so a stream can start before the
+    first delivery.
+    """
+    make_dirs(spark, landing_dir)
     return (
         spark.readStream.schema(lines_schema(layout))
         .option("maxFilesPerTrigger", files_per_batch)
@@ -61,8 +68,6 @@ def landed_lines(
 
 
 def _ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
-    from tally.sinks.parquet import path_exists
-
     if not path_exists(spark, path):
         spark.createDataFrame([], schema).write.parquet(path)
 
@@ -140,13 +145,40 @@ def _good_feed_lines(stream: DataFrame) -> DataFrame:
     )
 
 
+SNAPSHOT_COLUMN = "snapshot"
+
+
 def _publish_snapshot(path: str):
+    # Each micro-batch writes the whole totals table as its own partition; a
+    # replayed batch replaces only its own partition.
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        (
+            batch.withColumn(SNAPSHOT_COLUMN, F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(SNAPSHOT_COLUMN)
+            .parquet(path)
+        )
 
     return write
 
 
+def read_latest_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals published by the latest micro-batch (one partition folder is read)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    prefix = f"{SNAPSHOT_COLUMN}="
+    ids = [
+        int(st.getPath().getName()[len(prefix):])
+        for st in fs.listStatus(hpath)
+        if st.isDirectory() and st.getPath().getName().startswith(prefix)
+    ]
+    if not ids:
+        raise FileNotFoundError(f"no totals published under {path}")
+    return spark.read.parquet(f"{path.rstrip('/')}/{prefix}{max(ids)}")
+
+
 def _start_totals(
     totals: DataFrame, path: str, checkpoint_dir: str, name: str, available_now: bool, processing_time: str
 ) -> StreamingQuery:
