@@ -29,33 +29,31 @@ PERIOD_END = dt.date(2016, 12, 31)
 def value_quality_profile(enrolments: DataFrame) -> DataFrame:
     """Per column: NULL, blank, padded and (for count columns) not-a-count values.
 
-    Fifty-two counters are computed in one aggregate pass and unpivoted with
-    literals, so the table is scanned once.
+    One single-row aggregate per column, unioned. Each branch's Parquet scan
+    reads only its own column, so the table's bytes are read once in total,
+    and each branch compiles to a small code-generated stage.
     """
-    aggs = []
+    parts = []
     for c in ENROLMENT_COLUMNS:
         v = F.col(c)
-        aggs += [
-            F.count_if(v.isNull()).alias(f"{c}__null"),
-            F.count_if(is_blank(v)).alias(f"{c}__blank"),
-            F.count_if(is_padded(v)).alias(f"{c}__padded"),
-            (F.count_if(v.isNotNull() & parse_count(v).isNull()) if c in COUNT_COLUMNS
-             else F.lit(None).cast("bigint")).alias(f"{c}__not_count"),
-        ]
-    counts = enrolments.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
+        not_count = (
+            F.count_if(v.isNotNull() & parse_count(v).isNull())
+            if c in COUNT_COLUMNS
+            else F.lit(None).cast("bigint")
+        )
+        parts.append(
+            enrolments.select(c).agg(
                 F.lit(c).alias("column_name"),
-                F.col(f"{c}__null").cast("bigint").alias("n_null"),
-                F.col(f"{c}__blank").cast("bigint").alias("n_blank"),
-                F.col(f"{c}__padded").cast("bigint").alias("n_padded"),
-                F.col(f"{c}__not_count").cast("bigint").alias("n_not_count"),
+                F.count_if(v.isNull()).alias("n_null"),
+                F.count_if(is_blank(v)).alias("n_blank"),
+                F.count_if(is_padded(v)).alias("n_padded"),
+                not_count.alias("n_not_count"),
             )
-            for c in ENROLMENT_COLUMNS
-        ]
-    )
-    return counts.select(F.inline(rows))
+        )
+    profile = parts[0]
+    for part in parts[1:]:
+        profile = profile.unionByName(part)
+    return profile
 
 
 def _value_quality_sql() -> str:
