@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from tally.plans import enrolment_reports as reports
 from tally.sinks.csv_export import export_csv
@@ -79,33 +78,31 @@ REPORT_GROUPS = (
 def report_suite(enrolments: DataFrame, output_dir: str) -> DataFrame:
     """Runs the sixteen reports in order and exports two of them as headerless CSV.
 
-    The tally table is persisted once, then every report is computed in group
-    order; the first failure stops the run. All report rows are written as
-    one Parquet table of (report, group_no, row) with each row as JSON, and
-    that table is returned, so nothing depends on the cache afterwards.
+    The tally table is not cached: it is columnar, so each report's scan
+    reads only the columns that report uses, which beats re-reading a
+    full-width cache, and nothing is lost with an executor. The reports are
+    computed in group order and the first failure stops the run. All report
+    rows are published as one Parquet table of (report, group_no, row), each
+    row as JSON, and that table is returned.
     """
     spark = enrolments.sparkSession
-    loaded = enrolments.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        export_csv(reports.top_rows_per_agency_text(loaded),
-                   f"{output_dir}/top_rows_per_agency_text", sort_by=("private_agency", "rownum"))
-        export_csv(reports.rows_per_registrar(loaded),
-                   f"{output_dir}/rows_per_registrar", sort_by=("registrar",))
-        outputs = []
-        for group_no, names in enumerate(REPORT_GROUPS, start=1):
-            for name in names:
-                result = getattr(reports, name)(loaded)
-                outputs.append(
-                    result.select(
-                        F.lit(name).alias("report"),
-                        F.lit(group_no).alias("group_no"),
-                        F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row"),
-                    )
+    export_csv(reports.top_rows_per_agency_text(enrolments),
+               f"{output_dir}/top_rows_per_agency_text", sort_by=("private_agency", "rownum"))
+    export_csv(reports.rows_per_registrar(enrolments),
+               f"{output_dir}/rows_per_registrar", sort_by=("registrar",))
+    outputs = []
+    for group_no, names in enumerate(REPORT_GROUPS, start=1):
+        for name in names:
+            result = getattr(reports, name)(enrolments)
+            outputs.append(
+                result.select(
+                    F.lit(name).alias("report"),
+                    F.lit(group_no).alias("group_no"),
+                    F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row"),
                 )
-        suite = outputs[0]
-        for part in outputs[1:]:
-            suite = suite.unionByName(part)
-        publish_parquet(suite, f"{output_dir}/reports")
-    finally:
-        loaded.unpersist()
+            )
+    suite = outputs[0]
+    for part in outputs[1:]:
+        suite = suite.unionByName(part)
+    publish_parquet(suite, f"{output_dir}/reports")
     return spark.read.parquet(f"{output_dir}/reports")
