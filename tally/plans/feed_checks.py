@@ -142,3 +142,24 @@ SELECT file_name,
        (epoch_us(received_at) - epoch_us(CAST(strptime(regexp_extract(file_name, 'enrol_([0-9]{8})', 1), '%Y%m%d') AS TIMESTAMPTZ)))
          / 3600000000.0 AS lateness_hours
 FROM f"""
+
+
+def quarantine_share_by_file_day(lines: DataFrame) -> DataFrame:
+    """Per file day: files delivered, records, malformed records and their share in percent.
+
+    A rising share points at the day a producer started sending bad rows.
+    Re-delivered files count as delivered; a file whose name carries no valid
+    day falls in the NULL day.
+    """
+    parsed = parse_lines(lines, ENROLMENT_FEED)
+    bad = F.col(CORRUPT_COLUMN).isNotNull()
+    return parsed.groupBy(file_day().alias("file_day")).agg(
+        F.count_distinct("file_name").alias("n_files"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(bad).alias("n_bad"),
+        (F.count_if(bad).cast("double") * 100.0 / F.count(F.lit(1))).alias("bad_pct"),
+    )
+
+
+def quarantine_share_by_file_day_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quarantine_share_by_file_day(_feed(spark, base_dir))

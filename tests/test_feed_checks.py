@@ -91,3 +91,21 @@ def test_spec_validation_edge_rows(spark):
     got = {r["dataset"]: list(r["problems"]) for r in validate_specs(spark.createDataFrame(rows, schema)).collect()}
     assert got == {"dup": ["schema"], "badtype": ["schema"], "tab": [], "empty": ["delimiter", "option", "schema"]}
     assert [f.name for f in schema_from_text("a - decimal(10, 2), b-c - date").fields] == ["a", "b-c", "corrupt_record"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_share_by_file_day_matches_model(spark, data_root, folder):
+    import collections
+
+    from tests.csv_model import model_records
+
+    lines = spark.read.parquet(os.path.join(data_root, folder, "enrolment_lines.parquet"))
+    per_day = collections.defaultdict(lambda: [set(), 0, 0])
+    for fname, _, _, vals in model_records(lines.toPandas(), "line", multi_line=False, header=False):
+        day = dt.datetime.strptime(fname.split("_")[1], "%Y%m%d").date()
+        d = per_day[day]
+        d[0].add(fname)
+        d[1] += 1
+        d[2] += len(vals) != 13
+    want = [(day, len(f), n, b, b * 100.0 / n) for day, (f, n, b) in per_day.items()]
+    assert as_bag(fc.quarantine_share_by_file_day(lines).collect()) == as_bag(want)
