@@ -1,4 +1,5 @@
-"""The enrolment report suite: sixteen reports and the three they were meant to be.
+"""The enrolment report suite: sixteen reports and three companions (numeric top rows,
+female rejected drill-down, acceptance by age bucket).
 
 Each report is a function of the tally DataFrame returning a DataFrame;
 `<name>_at(spark, base_dir)` runs it over `<base_dir>/enrolments.parquet`.
