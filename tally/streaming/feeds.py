@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from tally.functions import parse_count, parse_tally_day
 from tally.sinks.parquet import make_dirs, path_exists
+from tally.sources.files import number_lines, raw_text_lines
 from tally.sources.layouts import ENROLMENT_FEED, Layout, parse_lines
 from tally.sources.records import CORRUPT_COLUMN
 
@@ -72,11 +73,12 @@ def _ensure_table(spark: SparkSession, path: str, schema: StructType) -> None:
         spark.createDataFrame([], schema).write.parquet(path)
 
 
-def _batch_writer(layout: Layout, good_path: str, bad_path: str):
+def _batch_writer(layout: Layout, good_path: str, bad_path: str, to_lines=None):
     columns = [*layout.columns, CORRUPT_COLUMN]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch, layout).select(*columns).withColumn(
+        lines = to_lines(batch) if to_lines else batch
+        parsed = parse_lines(lines, layout).select(*columns).withColumn(
             BATCH_COLUMN, F.lit(batch_id).cast("bigint")
         )
         parsed = parsed.persist()
@@ -129,6 +131,49 @@ def start_quarantine_stream(
     return writer.start()
 
 
+def start_csv_quarantine_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    layout: Layout,
+    good_path: str,
+    bad_path: str,
+    checkpoint_dir: str,
+    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
+    available_now: bool = True,
+    processing_time: str = "1 minute",
+) -> StreamingQuery:
+    """As `start_quarantine_stream`, for delivered CSV files landing as they are.
+
+    Files are read with the text source; each micro-batch numbers its lines
+    from the file metadata (`tally.sources.files.number_lines`) and parses
+    them like the batch ingest, so multi-line records are assembled per file.
+    """
+    schema = parse_lines(spark.createDataFrame([], lines_schema(layout)), layout).select(
+        *layout.columns, CORRUPT_COLUMN
+    ).schema
+    _ensure_table(spark, good_path, schema)
+    _ensure_table(spark, bad_path, schema)
+    make_dirs(spark, landing_dir)
+    stream = raw_text_lines(
+        spark.readStream.format("text")
+        .option("lineSep", "\n")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
+        .load(landing_dir)
+    )
+
+    def to_lines(batch: DataFrame) -> DataFrame:
+        return number_lines(batch).withColumnRenamed("text", layout.text_col)
+
+    writer = (
+        stream.writeStream.foreachBatch(_batch_writer(layout, good_path, bad_path, to_lines))
+        .option("checkpointLocation", checkpoint_dir)
+        .queryName(f"{layout.dataset}-csv-ingest-{abs(hash(checkpoint_dir)) % 10**8}")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """An ingested table without its batch partition column."""
     df = spark.read.parquet(path)
