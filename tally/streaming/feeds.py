@@ -287,8 +287,12 @@ def start_watermarked_daily_totals(
 ) -> StreamingQuery:
     """Final daily totals, appended once the newest tally day passes a day by allowed_lateness.
 
-    Lines whose tally day is already finalised, or not a valid date, are
-    dropped. Each finalised day is appended exactly once (Parquet file sink).
+    The watermark is the newest tally day seen minus allowed_lateness; a day
+    is final when the watermark passes its end. Input is held against the
+    watermark of the previous micro-batch, so a line is dropped once its day
+    was already due to close a batch earlier. Lines without a valid tally
+    day are dropped too. Each final day is appended exactly once (Parquet
+    file sink).
     """
     good = _good_feed_lines(landed_lines(spark, landing_dir, ENROLMENT_FEED, files_per_batch))
     dated = good.withColumn("event_time", F.to_timestamp(parse_tally_day("date"))).where(
