@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -90,18 +91,29 @@ def staging_path(path: str) -> str:
     return f"{path.rstrip('/')}._staging-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_parquet(df: DataFrame, path: str, counts: dict[str, Column] | None = None) -> PublishResult:
+def publish_parquet(
+    df: DataFrame,
+    path: str,
+    counts: dict[str, Column] | None = None,
+    partition_by: Sequence[str] = (),
+) -> PublishResult:
     """Writes df as the Parquet table at path, archiving any previous table first.
 
     `counts` are aggregate expressions observed during the write (default:
-    the row count as `rows`).
+    the row count as `rows`). `partition_by` lays the table out in folders by
+    those columns' values, so readers filtering on them read only matching
+    folders; rows are not shuffled for it, so a hot value does not end up in
+    one task.
     """
     spark = df.sparkSession
     observed = counts or {"rows": F.count(F.lit(1))}
     obs = Observation(f"publish-{uuid.uuid4().hex[:8]}")
     staged = staging_path(path)
     try:
-        df.observe(obs, *[expr.alias(name) for name, expr in observed.items()]).write.parquet(staged)
+        writer = df.observe(obs, *[expr.alias(name) for name, expr in observed.items()]).write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(staged)
     except Exception:
         _delete_own(spark, staged)
         raise

@@ -40,3 +40,16 @@ def test_report_suite_exports_and_rows(spark, tmp_path, data_root):
     assert max(r["count"] for r in per_agency) <= 25
     assert spark.read.csv(os.path.join(out, "rows_per_registrar")).count() == \
         tally.select("registrar").distinct().count()
+
+
+def test_partitioned_publish_prunes_on_read(spark, tmp_path):
+    from tally.sinks.parquet import publish_parquet
+
+    path = str(tmp_path / "by_state")
+    df = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3)], "state string, n int")
+    result = publish_parquet(df, path, partition_by=("state",))
+    assert result.counts == {"rows": 3}
+    assert sorted(p for p in os.listdir(path) if p.startswith("state=")) == ["state=A", "state=B"]
+    back = spark.read.parquet(path).where("state = 'B'")
+    assert "PartitionFilters: [isnotnull(state" in back._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in back.select("n", "state").collect()] == [(3, "B")]
