@@ -10,10 +10,9 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tally.plans.feed_ingest import dropmalformed_load
-from tally.sources.layouts import ENROLMENT_FEED, SURVEY
+from tally.sources.layouts import SURVEY
 from tally.streaming import feeds
 from tests.conftest import as_bag
 
