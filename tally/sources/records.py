@@ -321,12 +321,14 @@ def split_fields(
     rec = F.col(record_col)
     counted = records.withColumn("n_fields", field_count(rec, delimiter, quote))
     well_formed = F.col("n_fields") == F.lit(len(names))
-    parsed = counted.withColumn(
-        "_fields", F.when(well_formed, F.from_csv(rec, ddl(schema), options))
-    )
-    return parsed.select(
+    parsed = counted.select(
         *keep,
-        *[F.col("_fields").getField(n).alias(n) for n in names],
         "n_fields",
         F.when(~well_formed, rec).alias(CORRUPT_COLUMN),
+        F.when(well_formed, F.from_csv(rec, ddl(schema), options)).alias("_fields"),
     )
+    # The fields come out of a one-row generator: filters on them stay above
+    # it, so Catalyst cannot copy the CSV parse into every predicate that
+    # reads a field, and each record is parsed once.
+    generated = parsed.select(*keep, "n_fields", CORRUPT_COLUMN, F.inline(F.array("_fields")))
+    return generated.select(*keep, *[F.col(f"`{n}`") for n in names], "n_fields", CORRUPT_COLUMN)
