@@ -317,7 +317,11 @@ def top_states_by_male_share(enrolments: DataFrame, k: int = TOP_K) -> DataFrame
     The denominator is all the state's enrolments, any gender; a row with a
     NULL rejected still adds to the numerator, so a share can pass 100.
     """
-    return top_k(_state_male_share(_state_district_shares(enrolments)), _by_pct("state"), k)
+    t = typed_measures(enrolments.select("state", "gender", "generated", "rejected", "age"))
+    shares = t.groupBy("state").agg(
+        percentage(share_sum(F.col("gender") == "M", F.col("gen_n")), F.sum("enr_n")).alias("percentage")
+    )
+    return top_k(shares, _by_pct("state"), k)
 
 
 _MALE_SHARE_CTE = f"""
