@@ -15,13 +15,15 @@ checkpoint folder, so a restarted query resumes with the next file.
 Running totals keep their per-key state in Spark's state store (complete
 output mode) and publish the whole totals table after each batch as a new
 partition `snapshot=<batch id>`; `read_latest_totals` reads the newest. The
-watermarked variant keys on the tally day as event time and finalises a day
-once the newest day seen is more than the allowed lateness past it; lines
-for a finalised day are dropped.
+watermarked variant uses arrival time as event time: a tally day closes at its
+end plus the allowed lateness, lines arriving after that are dropped, and each
+day's totals are appended once arrivals pass its close.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +33,7 @@ from tally.functions import parse_count, parse_tally_day
 from tally.sinks.parquet import make_dirs, path_exists
 from tally.sources.files import number_lines, raw_text_lines
 from tally.sources.layouts import ENROLMENT_FEED, Layout, parse_lines
-from tally.sources.records import CORRUPT_COLUMN
+from tally.sources.records import CORRUPT_COLUMN, split_fields
 
 BATCH_COLUMN = "ingest_batch"
 # Files read per micro-batch unless the caller says otherwise.
@@ -193,6 +195,21 @@ def _good_feed_lines(stream: DataFrame) -> DataFrame:
 SNAPSHOT_COLUMN = "snapshot"
 
 
+def _good_feed_lines_with_arrival(stream: DataFrame) -> DataFrame:
+    """Well-formed feed lines with their arrival time and typed measures (single-line records)."""
+    records = stream.where(F.col(ENROLMENT_FEED.text_col) != "").select(
+        F.col(ENROLMENT_FEED.text_col).alias("record"), "received_at"
+    )
+    fields = split_fields(records, ENROLMENT_FEED.columns, ENROLMENT_FEED.delimiter,
+                          ENROLMENT_FEED.quote, keep=("received_at",))
+    return fields.where(F.col(CORRUPT_COLUMN).isNull()).select(
+        "date",
+        "received_at",
+        parse_count("generated").alias("gen_n"),
+        parse_count("rejected").alias("rej_n"),
+    )
+
+
 def _publish_snapshot(path: str):
     # Each micro-batch writes the whole totals table as its own partition; a
     # replayed batch replaces only its own partition.
@@ -275,42 +292,85 @@ def start_daily_totals_stream(
     return _start_totals(totals, totals_path, checkpoint_dir, "daily-totals", available_now, processing_time)
 
 
+def _close_days(key, batches, state):
+    """Accumulates one tally day's totals and emits them once when the day closes."""
+    import pandas as pd
+
+    (day,) = key
+    if state.hasTimedOut:
+        n, g, g_any, r, r_any = state.get
+        state.remove()
+        yield pd.DataFrame({
+            "tally_day": [day], "n_records": [n],
+            "total_generated": [g if g_any else None], "total_rejected": [r if r_any else None],
+        })
+        return
+    n, g, g_any, r, r_any = state.get if state.exists else (0, 0, False, 0, False)
+    close_ms = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        close_ms = int(pdf["close_ms"].iloc[0])
+        if close_ms < state.getCurrentWatermarkMs():
+            continue  # the day closed before these lines arrived
+        n += len(pdf)
+        g += int(pdf["gen0"].sum())
+        g_any = g_any or bool(pdf["has_gen"].any())
+        r += int(pdf["rej0"].sum())
+        r_any = r_any or bool(pdf["has_rej"].any())
+    if n:
+        state.update((n, g, g_any, r, r_any))
+        if close_ms is not None:
+            state.setTimeoutTimestamp(close_ms)
+    return
+    yield
+
+
 def start_watermarked_daily_totals(
     spark: SparkSession,
     landing_dir: str,
     output_path: str,
     checkpoint_dir: str,
-    allowed_lateness: str = "7 days",
+    allowed_lateness: dt.timedelta = dt.timedelta(days=7),
     files_per_batch: int = DEFAULT_FILES_PER_BATCH,
     available_now: bool = True,
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
-    """Final daily totals, appended once the newest tally day passes a day by allowed_lateness.
-
-    The watermark is the newest tally day seen minus allowed_lateness; a day
-    is final when the watermark passes its end. Input is held against the
-    watermark of the previous micro-batch, so a line is dropped once its day
-    was already due to close a batch earlier. Lines without a valid tally
-    day are dropped too. Each final day is appended exactly once (Parquet
-    file sink).
+    """Final daily totals, appended once arrivals pass each day's close.
+
+    A tally day closes at its end plus allowed_lateness, in arrival time
+    (received_at). Only lines that arrived by their day's close count; later
+    lines, and lines without a valid tally day, are dropped. Arrival time is
+    the event time: once the newest arrival passes a day's close, the day's
+    totals are appended to the Parquet table exactly once. Which lines count
+    does not depend on how the stream is split into micro-batches.
+
+    Per-day running totals are the query's state (`applyInPandasWithState`,
+    keyed by day, so a handful of numbers per open day); the lines are
+    reduced per day and batch before they reach Python.
     """
-    good = _good_feed_lines(landed_lines(spark, landing_dir, ENROLMENT_FEED, files_per_batch))
-    dated = good.withColumn("event_time", F.to_timestamp(parse_tally_day("date"))).where(
-        F.col("event_time").isNotNull()
-    )
+    lateness_s = int(allowed_lateness.total_seconds())
+    good = _good_feed_lines_with_arrival(landed_lines(spark, landing_dir, ENROLMENT_FEED, files_per_batch))
+    day = parse_tally_day("date")
+    close_s = F.unix_date(day).cast("bigint") * 86_400 + 86_400 + lateness_s
+    lines = good.select(
+        day.alias("tally_day"),
+        "received_at",
+        (close_s * 1000).alias("close_ms"),
+        F.coalesce("gen_n", F.lit(0)).alias("gen0"),
+        F.col("gen_n").isNotNull().alias("has_gen"),
+        F.coalesce("rej_n", F.lit(0)).alias("rej0"),
+        F.col("rej_n").isNotNull().alias("has_rej"),
+    ).where(F.col("tally_day").isNotNull() & (F.unix_seconds("received_at") <= close_s))
     totals = (
-        dated.withWatermark("event_time", allowed_lateness)
-        .groupBy(F.window("event_time", "1 day").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.sum("gen_n").alias("total_generated"),
-            F.sum("rej_n").alias("total_rejected"),
-        )
-        .select(
-            F.to_date(F.col("day.start")).alias("tally_day"),
-            "n_records",
-            "total_generated",
-            "total_rejected",
+        lines.withWatermark("received_at", "0 seconds")
+        .groupBy("tally_day")
+        .applyInPandasWithState(
+            _close_days,
+            "tally_day date, n_records long, total_generated long, total_rejected long",
+            "n long, g long, g_any boolean, r long, r_any boolean",
+            "append",
+            "EventTimeTimeout",
         )
     )
     writer = (

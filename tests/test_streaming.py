@@ -44,9 +44,19 @@ def _write_csv(folder, name, lines, when):
     os.utime(path, (when, when))
 
 
+# Arrival time of each feed delivery: noon of its file day, the last one late.
+ARRIVALS = {
+    "enrol_20150101_a.csv": dt.datetime(2015, 1, 1, 12),
+    "enrol_20150105_b.csv": dt.datetime(2015, 1, 5, 12),
+    "enrol_20150120_c.csv": dt.datetime(2015, 1, 20, 12),
+    "enrol_20150121_d.csv": dt.datetime(2015, 1, 21, 12),
+    "enrol_20150122_e.csv": dt.datetime(2015, 1, 22, 12),
+}
+
+
 def _write_lines(folder, name, lines, when):
     path = os.path.join(folder, name.replace(".csv", ".parquet"))
-    stamp = dt.datetime.fromtimestamp(when, dt.timezone.utc).replace(tzinfo=None)
+    stamp = ARRIVALS[name]
     pd.DataFrame({
         "file_name": name, "line_no": range(1, len(lines) + 1), "line": lines,
         "received_at": [stamp] * len(lines),
@@ -93,7 +103,8 @@ def test_running_totals_and_watermark(spark, work):
             lambda: feeds.start_state_totals_stream(spark, landing, f"{root}/states", f"{root}/cp1", 1),
             lambda: feeds.start_daily_totals_stream(spark, landing, f"{root}/days", f"{root}/cp2", 1),
             lambda: feeds.start_watermarked_daily_totals(spark, landing, f"{root}/final", f"{root}/cp3",
-                                                         allowed_lateness="3 days", files_per_batch=1),
+                                                         allowed_lateness=dt.timedelta(days=3),
+                                                         files_per_batch=1),
         ):
             q = start()
             q.awaitTermination()
@@ -103,11 +114,9 @@ def test_running_totals_and_watermark(spark, work):
     days = {r["tally_day"]: r["n_records"] for r in feeds.read_latest_totals(spark, f"{root}/days").collect()}
     assert days == {dt.date(2015, 1, 1): 2, dt.date(2015, 1, 5): 1, dt.date(2014, 12, 31): 1,
                     dt.date(2015, 1, 20): 2, dt.date(2015, 1, 4): 1}
-    final = {r["tally_day"]: r["n_records"] for r in spark.read.parquet(f"{root}/final").collect()}
-    # The watermark is the newest day seen minus three days. Spark drops input
-    # by the watermark of the previous micro-batch, so the 2015-01-04 line,
-    # delivered two batches after 2015-01-20 arrived, is dropped; 2015-01-20
-    # itself is never final.
-    assert dt.date(2015, 1, 4) not in final
-    assert final.get(dt.date(2015, 1, 1)) == 2
-    assert dt.date(2015, 1, 20) not in final
+    final = {r["tally_day"]: tuple(r)[1:] for r in spark.read.parquet(f"{root}/final").collect()}
+    # A day closes three days after it ends, in arrival time. The 2014-12-31 line
+    # arrived on 2015-01-05 and the 2015-01-04 line on 2015-01-22, both after
+    # their day closed, so they are dropped; 2015-01-20 is still open when the
+    # last delivery (2015-01-22 noon) arrives, so it is not final yet.
+    assert final == {dt.date(2015, 1, 1): (2, 5, 2), dt.date(2015, 1, 5): (1, 7, 1)}
