@@ -54,3 +54,20 @@ def test_no_python_evaluation_in_reports(tally):
 def test_filters_reach_the_scan(tally):
     plan = physical(r.rejected_in_states(tally))
     assert "PushedFilters: [In(state" in plan or "PushedFilters: [IsNotNull(state), In(state" in plan
+
+
+def test_multi_line_parse_shuffles_lines_by_block_and_records_once(spark, data_root):
+    import re
+
+    from tally.sources.records import multi_line_records
+
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.01", "survey_lines.parquet"))
+    plan = physical(multi_line_records(lines))
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    by_block = [e for e in exchanges if "file_name" in e and "block" in e]
+    by_record = [e for e in exchanges if "record_line" in e]
+    # The line text and a narrow copy of the quote flags are shuffled by (file, block);
+    # lines are shuffled once more by record, after map-side assembly.
+    assert len(by_block) == 2
+    assert len(by_record) == 1
+    assert "SortAggregate" in plan or "ObjectHashAggregate" in plan
