@@ -71,3 +71,34 @@ def test_multi_line_parse_shuffles_lines_by_block_and_records_once(spark, data_r
     assert len(by_block) == 2
     assert len(by_record) == 1
     assert "SortAggregate" in plan or "ObjectHashAggregate" in plan
+
+
+def test_no_cross_joins_anywhere(spark, data_root):
+    import inspect
+
+    from tally.plans import enrolment_estimates, feed_checks, feed_ingest
+
+    base = os.path.join(data_root, "sf0.01")
+    tables = {
+        "enrolments": spark.read.parquet(os.path.join(base, "enrolments.parquet")),
+        "enrolment_lines": spark.read.parquet(os.path.join(base, "enrolment_lines.parquet")),
+        "survey_lines": spark.read.parquet(os.path.join(base, "survey_lines.parquet")),
+        "lines": spark.read.parquet(os.path.join(base, "enrolment_lines.parquet")),
+    }
+    checked = 0
+    for module in (r, b, q, enrolment_estimates, feed_checks, feed_ingest):
+        for name, fn in vars(module).items():
+            if name.startswith("_") or name.endswith("_at") or not inspect.isfunction(fn):
+                continue
+            if fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if not params or params[0] not in tables:
+                continue
+            args = [tables[p] for p in params if p in tables]
+            if len(args) != sum(1 for p in params if inspect.signature(fn).parameters[p].default is inspect._empty):
+                continue
+            plan = physical(fn(*args))
+            assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
+            checked += 1
+    assert checked >= 59
