@@ -1,10 +1,9 @@
 """Byte-pair encoding and decoding of whole texts with a published vocabulary.
 
-The costly step, merging byte pairs, runs once for each distinct word of the
-corpus. Texts are split into words, the distinct words are encoded, and every
-block of documents joins the ids of its words back by their position.
-Decoding joins ids to the pieces they stand for; the vocabulary's size is
-fixed, so each task holds the whole id-to-piece table.
+The costly step, merging byte pairs, runs once for each distinct word of a block of
+documents. Texts are split into words, the distinct words are encoded, and their ids
+are joined back by position. Decoding joins ids to the pieces they stand for; the
+vocabulary's size is fixed, so each task holds the whole id-to-piece table.
 
 A word here is white space followed by other characters. The vocabulary's own
 pre-splitting never reaches across the start of such a word, so the joined ids
@@ -16,7 +15,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.common import blocks_for, with_columns
+from tally.llm.common import with_columns
 from tally.sources.tables import load_table
 
 #: A new word starts only at a plain blank after a visible character. Characters that some
 #: engines alone take for white space (such as U+001C) never start one.
 WORDS = re.compile(r"\s*\S+(?:[^\S \t\n\r]\s*\S*)*|\s+")
 
-BLOCK_BYTES = 8 << 20
-
 
 def read_vocabulary(path: str) -> str:
     """The text of a tokenizer file, to be sent along with the tasks."""
@@ -65,80 +61,44 @@ def pieces(vocabulary: str) -> list[bytes]:
     return [plain.get(i, b"") for i in range(max(plain) + 1)]
 
 
-def encode(
-    docs: DataFrame, vocabulary: str, key: str = "doc_id", block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """`docs` with `token_ids` (array of int) in the place of `text`.
+def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """`docs` with `token_ids` (array of int): the ids of `text`.
 
-    NULL and empty texts give an empty array. Rows are kept one by one, repeated keys and
-    texts included; `key` only spreads them over blocks. A `token_ids` column of `docs` is
-    replaced.
+    NULL and empty texts give an empty array. Each block of documents has a table of its
+    distinct words, encodes each of them once and joins their ids back by position, so no
+    text leaves its task. A `token_ids` column of `docs` is replaced.
     """
-    docs = docs.drop("token_ids")
-    blocks = blocks_for(docs, "text", block_bytes)
-    rows = docs.select(
-        F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)).cast("int").alias("_block"),
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_rest"),
-        "text",
-    ).repartition(blocks, "_block")
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    tokenizers: list = []
 
-    def block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: dict[int, set[str]] = {}
-            for block, text in zip(batch["_block"].to_pylist(), batch["text"].to_pylist()):
-                if text:
-                    found.setdefault(block, set()).update(WORDS.findall(text))
-            for block, words in found.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([block] * len(words), pa.int32()), pa.array(list(words), pa.string())],
-                    names=["_block", "word"],
-                )
-
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            encoded = tokenizer.encode_batch(batch["word"].to_pylist(), add_special_tokens=False)
-            ids = pa.array([e.ids for e in encoded], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["word"], ids], names=["word", "ids"])
-
-    def join_back(documents: pa.Table, words: pa.Table) -> pa.Table:
-        spelled = words["word"].to_pylist()
-        number = {word: i for i, word in enumerate(spelled)}
-        lists = words["ids"].combine_chunks()
-        ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
-        counts = np.asarray(lists.value_lengths(), dtype=np.int64)
+        if not tokenizers:
+            tokenizers.append(Tokenizer.from_str(shared.value))
+            tokenizers[0].no_truncation()
+            tokenizers[0].no_padding()
+        number: dict[str, int] = {}
+        positions = []
+        for text in batch["text"].to_pylist():
+            words = WORDS.findall(text or "")
+            positions.append(np.array([number.setdefault(w, len(number)) for w in words], np.int32))
+        table = [e.ids for e in tokenizers[0].encode_batch(list(number), add_special_tokens=False)]
+        counts = np.array([len(ids) for ids in table], np.int64)
         begins = np.cumsum(counts) - counts
-        lengths, flat = [], []
-        for text in documents["text"].to_pylist():
-            found = np.array([number[w] for w in WORDS.findall(text or "")], dtype=np.int64)
+        ids = np.fromiter((i for word in table for i in word), np.int32, int(counts.sum()))
+        offsets, joined = [0], []
+        for found in positions:
             took = counts[found]
             total = int(took.sum())
             # The place of each id in `ids`: its word's first place and the steps since.
             steps = np.arange(total) - np.repeat(np.cumsum(took) - took, took)
-            flat.append(ids[np.repeat(begins[found], took) + steps])
-            lengths.append(total)
-        offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-        values = np.concatenate(flat) if flat else np.empty(0, np.int32)
-        token_ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, pa.int32()))
-        return pa.table({"_rest": documents["_rest"], "token_ids": token_ids})
-
-    by_block = rows.select("_block", "_rest", "text")
-    words = by_block.mapInArrow(block_words, "_block int, word string").distinct()
-    table = words.select("word").distinct().mapInArrow(encode_words, "word string, ids array<int>")
-    schema = T.StructType(
-        [by_block.schema["_rest"], T.StructField("token_ids", T.ArrayType(T.IntegerType()))]
-    )
-    joined = (
-        by_block.groupBy("_block")
-        .cogroup(words.join(table, "word").groupBy("_block"))
-        .applyInArrow(join_back, schema)
-    )
-    return joined.select("_rest.*", "token_ids")
+            joined.append(ids[np.repeat(begins[found], took) + steps])
+            offsets.append(offsets[-1] + total)
+        values = np.concatenate(joined) if joined else ids
+        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))]
+
+    return with_columns(docs, [T.StructField("token_ids", T.ArrayType(T.IntegerType()))], compute)
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -166,7 +126,7 @@ def encoded_documents_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text they decode to."""
     vocabulary = default_vocabulary()
     docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return decode(encode(docs, vocabulary).drop("text"), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

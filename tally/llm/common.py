@@ -24,12 +24,6 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def blocks_for(df: DataFrame, column: str, block_bytes: int) -> int:
-    """How many blocks of about `block_bytes` the column's bytes fill, one at least."""
-    total = df.agg(F.sum(F.octet_length(column).cast("long"))).first()[0] or 0
-    return max(1, -(-total // block_bytes))
-
-
 def with_columns(
     df: DataFrame, fields: list[T.StructField], compute: Callable[[pa.RecordBatch], list[pa.Array]]
 ) -> DataFrame:

@@ -79,14 +79,15 @@ def same(left: DataFrame, right: DataFrame, columns: tuple[str, ...], how: str =
 def cuts(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """`plan` with the place at which the last pass ends: cut, left (words to take there), tied.
 
-    The place is found by its bits, 20 at a time: words are summed by those bits, and the
-    running sum tells which value holds the last word. So no step orders a source's documents.
+    The place is found by its bits, 12 at a time: words are summed by those bits, and the
+    running sum tells which value holds the last word. So no step orders more than 4096 rows
+    of a source.
     """
     found = plan.withColumn("cut", F.lit(0).cast("long")).withColumn("left", F.col("rest"))
-    for shift in (40, 20, 0):
+    for shift in (48, 36, 24, 12, 0):
         here = same(sized, found.where("rest > 0").select("source", "cut", "left"), ("source",))
         sums = (
-            here.where(F.shiftright("key", shift + 20) == F.col("cut"))
+            here.where(F.shiftright("key", shift + 12) == F.col("cut"))
             .groupBy("source", "left", F.shiftright("key", shift).alias("cut"))
             .agg(F.sum("size").alias("tied"))
         )
@@ -134,7 +135,7 @@ def mix(
     plan = plan.withColumn("passes", passes).withColumn(
         "rest", F.round(F.col("target") - F.col("passes") * F.col("source_size")).cast("long")
     )
-    plan = saved(cuts(sized, plan))
+    plan = saved(cuts(sized, saved(plan)))
 
     block = F.shiftright("key", KEY_BITS - BLOCK_BITS).cast("int")
     blocks = sized.groupBy("source", block.alias("block")).agg(F.sum("size").alias("block_size"))

@@ -25,7 +25,7 @@ def tokenizer():
 def test_ids_and_texts_equal_whole_text_encoding(spark, tokenizer):
     rows = [(i, t, "clash") for i, t in enumerate(TEXTS)] + [(None, "no key", "clash"), (0, "again", "c")]
     vocabulary = byte_pairs.default_vocabulary()
-    encoded = byte_pairs.encode(spark.createDataFrame(rows, SCHEMA), vocabulary, block_bytes=2000)
+    encoded = byte_pairs.encode(spark.createDataFrame(rows, SCHEMA), vocabulary).drop("text")
     got = byte_pairs.decode(encoded, vocabulary).collect()
     expected = sorted(
         (str(i), ids := tokenizer.encode(t or "", add_special_tokens=False).ids,
