@@ -34,7 +34,8 @@ WINDOW, ANCHOR = 400, 200
 SYMBOL = 8
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
 RESULTS = ("n_bytes", "n_removed", "n_spans", "kept")
-STRETCH = "row binary, anchor long, body long, at int, starts int, lead int"
+#: `again` lists the other places of a stretch that its text repeats.
+STRETCH = "row binary, anchor long, body long, at int, starts int, lead int, again array<int>"
 
 
 def hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -119,27 +120,40 @@ def without_repeats(docs: DataFrame, shard_rows: int = 2000, most_rows: int = 81
 
     def file_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, rows = [], []
+            found, rows, again = [], [], []
             for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
                 if len(text) * 4 >= WINDOW and len(text.encode()) >= WINDOW:
-                    found.append(stretches(text))
-                    rows += [row] * len(found[-1][0])
+                    columns = stretches(text)
+                    _, first, same = np.unique(columns[1], return_index=True, return_inverse=True)
+                    places: list[list[int] | None] = [None] * len(first)
+                    if len(first) < len(same):
+                        for at, start, i in zip(columns[2].tolist(), first[same].tolist(), same.tolist()):
+                            if at != columns[2][start]:
+                                places[i] = places[i] or []
+                                places[i].append(at)
+                    found.append([c[first] for c in columns])
+                    rows += [row] * len(first)
+                    again += places
             if found:
                 anchor, body, at, starts, lead = (np.concatenate(c) for c in zip(*found))
                 columns = [pa.array(rows, pa.binary()), pa.array(anchor.view(np.int64)), pa.array(body.view(np.int64))]
-                columns += [pa.array(c, pa.int32()) for c in (at.astype(np.int32), starts.astype(np.int32), lead.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "anchor", "body", "at", "starts", "lead"])
+                columns += [pa.array(c.astype(np.int32)) for c in (at, starts, lead)]
+                columns.append(pa.array(again, pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays(columns, names=["row", "anchor", "body", "at", "starts", "lead", "again"])
 
     same_anchor = Window.partitionBy("anchor")
     same_body = Window.partitionBy("anchor", "body")
+    times = F.sum(F.coalesce(F.array_size("again"), F.lit(0)) + 1)
     filed = texts.mapInArrow(file_stretches, STRETCH)
     repeated = saved(
-        filed.withColumn("seen", F.count("*").over(same_anchor))
+        filed.withColumn("seen", times.over(same_anchor))
         .where("seen > 1")
-        .withColumn("copies", F.count("*").over(same_body))
+        .withColumn("copies", times.over(same_body))
         .withColumn("nth", F.row_number().over(same_body.orderBy("row", "at")))
     )
-    whole = repeated.where("copies > 1").select("row", "at", (F.col("at") + F.col("starts") - 1 + WINDOW).alias("end"))
+    places = F.concat(F.array("at"), F.coalesce("again", F.array().cast("array<int>")))
+    whole = repeated.where("copies > 1").select("row", "starts", F.explode(places).alias("at"))
+    whole = whole.select("row", "at", (F.col("at") + F.col("starts") - 1 + WINDOW).alias("end"))
 
     # One copy of each stretch whose anchor has others; a row is there once, however often it repeats.
     partly = repeated.where("copies < seen AND nth = 1")
@@ -184,8 +198,8 @@ def without_repeats(docs: DataFrame, shard_rows: int = 2000, most_rows: int = 81
 
     spans = whole.union(few).union(many).distinct()
     spans = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "end"))).alias("spans"))
-    beside = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text", row)
-    return cut(beside.join(spans, "row", "left").drop("row")).select("doc.*", *RESULTS)
+    beside = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("doc"), "text", row)
+    return cut(beside.join(spans, "row", "left").drop("row")).select("doc.*", "text", *RESULTS)
 
 
 def cut(docs: DataFrame) -> DataFrame:
