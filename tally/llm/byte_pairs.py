@@ -15,6 +15,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -83,10 +85,15 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         for text in batch["text"].to_pylist():
             words = WORDS.findall(text or "")
             positions.append(np.array([number.setdefault(w, len(number)) for w in words], np.int32))
-        table = [e.ids for e in tokenizers[0].encode_batch(list(number), add_special_tokens=False)]
-        counts = np.array([len(ids) for ids in table], np.int64)
+        table, counts = array("i"), array("q")
+        words = iter(number)
+        # A few words at a time, as an encoding holds far more than its ids.
+        while some := list(islice(words, 4096)):
+            for encoding in tokenizers[0].encode_batch(some, add_special_tokens=False):
+                table.extend(encoding.ids)
+                counts.append(len(encoding.ids))
+        ids, counts = np.array(table, np.int32), np.array(counts, np.int64)
         begins = np.cumsum(counts) - counts
-        ids = np.fromiter((i for word in table for i in word), np.int32, int(counts.sum()))
         offsets, joined = [0], []
         for found in positions:
             took = counts[found]
