@@ -1,7 +1,6 @@
 """Column expressions shared by the reports: count parsing, tally dates, ratios."""
 
 from tally.functions.measures import (
-    COUNT_PATTERN,
     age_bucket,
     enrolments,
     is_blank,
@@ -14,7 +13,6 @@ from tally.functions.measures import (
 )
 
 __all__ = [
-    "COUNT_PATTERN",
     "age_bucket",
     "enrolments",
     "is_blank",

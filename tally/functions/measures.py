@@ -12,10 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A count as a pattern: optional sign and ASCII digits, surrounding white space allowed.
-COUNT_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 # A tally day is exactly eight ASCII digits read as yyyyMMdd.
-TALLY_DAY_PATTERN = r"^[0-9]{8}$"
+TALLY_DAY_PATTERN = r"^[0-9]{8}\z"
 # The Unicode White_Space characters: tab to carriage return, space, next line,
 # no-break space, ogham space mark, en quad to hair space, line and paragraph
 # separators, narrow no-break space, medium mathematical space, ideographic space.
@@ -33,14 +31,17 @@ def _col(c: str | Column) -> Column:
 def parse_count(c: str | Column) -> Column:
     """Text to a 64-bit count, or NULL when the text is not a whole number.
 
-    Spark's string-to-bigint `try_cast` is exactly the count rule: it drops
-    surrounding white space (and ASCII control characters), accepts one
-    optional sign and ASCII digits only, and gives NULL on overflow or any
-    other text ('1.5', '3e2', 'NA', full-width digits, ''). It behaves the
-    same whatever the session's ANSI setting, and is several times cheaper
-    than a regular expression.
+    Surrounding Unicode white space is dropped. Spark's string-to-bigint
+    `try_cast` then accepts one optional sign and ASCII digits only, and gives
+    NULL on overflow or any other text ('1.5', '3e2', 'NA', full-width digits,
+    ''), whatever the session's ANSI setting. As it also drops control
+    characters at the ends, the first and last characters are looked at too.
+    No regular expression runs on ordinary values.
     """
-    return _col(c).try_cast("bigint")
+    text = strip_white_space(c)
+    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
+    plain = last.between("0", "9") & (first.between("0", "9") | first.isin("+", "-"))
+    return F.when(plain, text.try_cast("bigint"))
 
 
 def parse_tally_day(c: str | Column) -> Column:

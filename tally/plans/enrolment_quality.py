@@ -129,7 +129,7 @@ GROUP BY district HAVING count(DISTINCT state) >= 2"""
 def pincode_state_conflicts(enrolments: DataFrame) -> DataFrame:
     """Six-digit postal codes recorded under two or more states."""
     rows = enrolments.select("pincode", "state").where(
-        F.col("pincode").rlike(r"^[0-9]{6}$") & F.col("state").isNotNull()
+        F.col("pincode").rlike(r"^[0-9]{6}\z") & F.col("state").isNotNull()
     )
     return (
         rows.groupBy("pincode")

@@ -28,6 +28,8 @@ from tally.operators import (
     top_n_per_group,
 )
 from tally.plans.sql import TYPED_ENROLMENTS_CTE, count_sql, pct_sql
+from tally.session import work_dir
+from tally.sinks.csv_export import export_csv
 from tally.sources.tables import ENROLMENT_COLUMNS, load_enrolments
 
 Report = Callable[[DataFrame], DataFrame]
@@ -416,11 +418,28 @@ FROM typed GROUP BY 1"""
 
 # ---------------------------------------------------------------- runners over a base folder
 
+
+def exported(report: Callable[[DataFrame], DataFrame], *order: str) -> Callable[..., DataFrame]:
+    """A runner that exports the report as one headerless CSV file and returns its rows.
+
+    The export replaces the one before it in `folder`, by default `exports` in the session's
+    work folder.
+    """
+
+    def run(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+        rows = report(load_enrolments(spark, base_dir))
+        export_csv(rows, f"{folder or work_dir(spark) + '/exports'}/{report.__name__}", sort_by=order)
+        return rows
+
+    return run
+
+
+top_rows_per_agency_text_at = exported(top_rows_per_agency_text, "private_agency", "rownum")
+rows_per_registrar_at = exported(rows_per_registrar, "registrar")
+
 row_count_at = over_enrolments(row_count)
 schema_profile_at = over_enrolments(schema_profile)
-top_rows_per_agency_text_at = over_enrolments(top_rows_per_agency_text)
 top_rows_per_agency_at = over_enrolments(top_rows_per_agency)
-rows_per_registrar_at = over_enrolments(rows_per_registrar)
 state_count_at = over_enrolments(state_count)
 districts_per_state_at = over_enrolments(districts_per_state)
 sub_districts_per_district_at = over_enrolments(sub_districts_per_district)

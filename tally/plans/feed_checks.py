@@ -52,9 +52,11 @@ def resent_file_detection(lines: DataFrame) -> DataFrame:
         .select("file_name", "original_file_name", "n_lines")
     )
     copy_lines = lines.select("file_name", "line_no", "line").join(candidates, "file_name")
+    # Only files that something repeats are compared; the text of all others stays where it is.
+    originals = candidates.select("original_file_name").distinct()
     original_lines = lines.select(
         F.col("file_name").alias("original_file_name"), "line_no", "line"
-    )
+    ).join(originals, "original_file_name", "left_semi")
     matched = copy_lines.join(original_lines, ["original_file_name", "line_no", "line"])
     return (
         matched.groupBy("file_name", "original_file_name", "n_lines")

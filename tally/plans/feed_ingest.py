@@ -39,8 +39,8 @@ ENROLMENT_LINES = "enrolment_lines"
 SURVEY_LINES = "survey_lines"
 
 # Survey Value classes, in the order they are tested.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-GROUPED_NUMBER = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+GROUPED_NUMBER = r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?\z"
 
 
 def dropmalformed_load(lines: DataFrame, layout: Layout) -> DataFrame:

@@ -15,9 +15,9 @@ checkpoint folder, so a restarted query resumes with the next file.
 Running totals keep their per-key state in Spark's state store (complete
 output mode) and publish the whole totals table after each batch as a new
 partition `snapshot=<batch id>`; `read_latest_totals` reads the newest. The
-watermarked variant uses arrival time as event time: a tally day closes at its
-end plus the allowed lateness, lines arriving after that are dropped, and each
-day's totals are appended once arrivals pass its close.
+watermarked variant keeps a small row per day and micro-batch instead: a tally
+day closes at its end plus the allowed lateness, and its totals are appended
+once arrivals pass its close.
 """
 
 from __future__ import annotations
@@ -292,38 +292,37 @@ def start_daily_totals_stream(
     return _start_totals(totals, totals_path, checkpoint_dir, "daily-totals", available_now, processing_time)
 
 
-def _close_days(key, batches, state):
-    """Accumulates one tally day's totals and emits them once when the day closes."""
-    import pandas as pd
-
-    (day,) = key
-    if state.hasTimedOut:
-        n, g, g_any, r, r_any = state.get
-        state.remove()
-        yield pd.DataFrame({
-            "tally_day": [day], "n_records": [n],
-            "total_generated": [g if g_any else None], "total_rejected": [r if r_any else None],
-        })
-        return
-    n, g, g_any, r, r_any = state.get if state.exists else (0, 0, False, 0, False)
-    close_ms = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        close_ms = int(pdf["close_ms"].iloc[0])
-        if close_ms < state.getCurrentWatermarkMs():
-            continue  # the day closed before these lines arrived
-        n += len(pdf)
-        g += int(pdf["gen0"].sum())
-        g_any = g_any or bool(pdf["has_gen"].any())
-        r += int(pdf["rej0"].sum())
-        r_any = r_any or bool(pdf["has_rej"].any())
-    if n:
-        state.update((n, g, g_any, r, r_any))
-        if close_ms is not None:
-            state.setTimeoutTimestamp(close_ms)
-    return
-    yield
+def _close_days(open_days: str, output_path: str, lateness_s: int):
+    """Adds a batch's share to each day's totals and appends the days that it closes."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = parse_tally_day("date")
+        close = F.unix_date(day).cast("bigint") * 86_400 + 86_400 + lateness_s
+        in_time = F.unix_seconds("received_at") <= close
+        shares = batch.groupBy(day.alias("tally_day")).agg(
+            F.count_if(in_time).alias("n_records"),
+            F.sum(F.when(in_time, F.col("gen_n"))).alias("total_generated"),
+            F.sum(F.when(in_time, F.col("rej_n"))).alias("total_rejected"),
+            F.max(F.unix_seconds("received_at")).alias("newest"),
+            F.first(close).alias("close"),
+        )
+        shares.write.mode("overwrite").parquet(f"{open_days}/{BATCH_COLUMN}={batch_id}")
+
+        so_far = spark.read.schema(shares.schema).option("basePath", open_days).parquet(open_days)
+        so_far = so_far.where(F.col(BATCH_COLUMN) <= batch_id)
+        newest, before = so_far.agg(
+            F.max("newest"), F.max(F.when(F.col(BATCH_COLUMN) < batch_id, F.col("newest")))
+        ).first()
+        closing = F.col("close") < F.lit(newest)
+        if before is not None:
+            closing &= F.col("close") >= before
+        totals = so_far.where(closing).groupBy("tally_day").agg(
+            *[F.sum(c).alias(c) for c in ("n_records", "total_generated", "total_rejected")]
+        )
+        totals.where("n_records > 0").write.mode("overwrite").parquet(f"{output_path}/{BATCH_COLUMN}={batch_id}")
+
+    return write
 
 
 def start_watermarked_daily_totals(
@@ -339,44 +338,20 @@ def start_watermarked_daily_totals(
     """Final daily totals, appended once arrivals pass each day's close.
 
     A tally day closes at its end plus allowed_lateness, in arrival time
-    (received_at). Only lines that arrived by their day's close count; later
-    lines, and lines without a valid tally day, are dropped. Arrival time is
-    the event time: once the newest arrival passes a day's close, the day's
-    totals are appended to the Parquet table exactly once. Which lines count
-    does not depend on how the stream is split into micro-batches.
-
-    Per-day running totals are the query's state (`applyInPandasWithState`,
-    keyed by day, so a handful of numbers per open day); the lines are
-    reduced per day and batch before they reach Python.
+    (received_at). Once the newest arrival has passed a day's close, the day's
+    totals are appended to the Parquet table, once; lines that arrive later
+    than the close, or after the day was appended, are dropped, as are lines
+    without a valid tally day. While a day is open, all its lines count, in
+    whatever order and micro-batches their files come.
+
+    Each micro-batch is reduced to a row per tally day, kept beside the
+    checkpoint; a batch that is run again replaces its own rows.
+    `read_ingested` reads the table.
     """
     lateness_s = int(allowed_lateness.total_seconds())
     good = _good_feed_lines_with_arrival(landed_lines(spark, landing_dir, ENROLMENT_FEED, files_per_batch))
-    day = parse_tally_day("date")
-    close_s = F.unix_date(day).cast("bigint") * 86_400 + 86_400 + lateness_s
-    lines = good.select(
-        day.alias("tally_day"),
-        "received_at",
-        (close_s * 1000).alias("close_ms"),
-        F.coalesce("gen_n", F.lit(0)).alias("gen0"),
-        F.col("gen_n").isNotNull().alias("has_gen"),
-        F.coalesce("rej_n", F.lit(0)).alias("rej0"),
-        F.col("rej_n").isNotNull().alias("has_rej"),
-    ).where(F.col("tally_day").isNotNull() & (F.unix_seconds("received_at") <= close_s))
-    totals = (
-        lines.withWatermark("received_at", "0 seconds")
-        .groupBy("tally_day")
-        .applyInPandasWithState(
-            _close_days,
-            "tally_day date, n_records long, total_generated long, total_rejected long",
-            "n long, g long, g_any boolean, r long, r_any boolean",
-            "append",
-            "EventTimeTimeout",
-        )
-    )
     writer = (
-        totals.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output_path)
+        good.writeStream.foreachBatch(_close_days(f"{checkpoint_dir}-open-days", output_path, lateness_s))
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"watermarked-daily-{abs(hash(checkpoint_dir)) % 10**8}")
     )

@@ -54,9 +54,9 @@ ARRIVALS = {
 }
 
 
-def _write_lines(folder, name, lines, when):
+def _write_lines(folder, name, lines, when, received=None):
     path = os.path.join(folder, name.replace(".csv", ".parquet"))
-    stamp = ARRIVALS[name]
+    stamp = received or ARRIVALS[name]
     pd.DataFrame({
         "file_name": name, "line_no": range(1, len(lines) + 1), "line": lines,
         "received_at": [stamp] * len(lines),
@@ -114,9 +114,27 @@ def test_running_totals_and_watermark(spark, work):
     days = {r["tally_day"]: r["n_records"] for r in feeds.read_latest_totals(spark, f"{root}/days").collect()}
     assert days == {dt.date(2015, 1, 1): 2, dt.date(2015, 1, 5): 1, dt.date(2014, 12, 31): 1,
                     dt.date(2015, 1, 20): 2, dt.date(2015, 1, 4): 1}
-    final = {r["tally_day"]: tuple(r)[1:] for r in spark.read.parquet(f"{root}/final").collect()}
+    final = {r["tally_day"]: tuple(r)[1:] for r in feeds.read_ingested(spark, f"{root}/final").collect()}
     # A day closes three days after it ends, in arrival time. The 2014-12-31 line
     # arrived on 2015-01-05 and the 2015-01-04 line on 2015-01-22, both after
     # their day closed, so they are dropped; 2015-01-20 is still open when the
     # last delivery (2015-01-22 noon) arrives, so it is not final yet.
     assert final == {dt.date(2015, 1, 1): (2, 5, 2), dt.date(2015, 1, 5): (1, 7, 1)}
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 2, 10])
+def test_closed_days_do_not_depend_on_batches(spark, work, files_per_batch):
+    """Files with equal arrival times, and files that land out of order while their day is open."""
+    root, landing = work
+    same, later = dt.datetime(2015, 1, 3), dt.datetime(2015, 1, 4)
+    deliveries = [(f"{i}.csv", same if i < 5 else later - dt.timedelta(hours=i)) for i in range(10)]
+    deliveries.append(("last.csv", dt.datetime(2015, 2, 1)))
+    for run, part in enumerate((deliveries[:6], deliveries[6:])):
+        for i, (name, received) in enumerate(part):
+            _write_lines(landing, name, [_feed_line("20150101", "S1", "5")], 1_500_000_000 + 100 * run + i, received)
+        query = feeds.start_watermarked_daily_totals(
+            spark, landing, f"{root}/final", f"{root}/cp", dt.timedelta(days=3), files_per_batch)
+        query.awaitTermination()
+        assert query.exception() is None
+    got = feeds.read_ingested(spark, f"{root}/final").collect()
+    assert [(r.tally_day, r.n_records) for r in got] == [(dt.date(2015, 1, 1), 10)]
