@@ -5,7 +5,7 @@ documents. Texts are split into words, the distinct words are encoded, and their
 are joined back by position. Decoding joins ids to the pieces they stand for; the
 vocabulary's size is fixed, so each task holds the whole id-to-piece table.
 
-A word here is white space followed by other characters. The vocabulary's own
+A word here is white space followed by other characters, up to a punctuation mark. The vocabulary's own
 pre-splitting never reaches across the start of such a word, so the joined ids
 are those of encoding the whole text at once.
 """
@@ -27,9 +27,11 @@ from pyspark.sql import types as T
 from tally.llm.common import with_columns
 from tally.sources.tables import load_table
 
-#: A new word starts only at a plain blank after a visible character. Characters that some
-#: engines alone take for white space (such as U+001C) never start one.
-WORDS = re.compile(r"\s*\S+(?:[^\S \t\n\r]\s*\S*)*|\s+")
+#: A new word starts only at a plain blank after a visible character, or at a mark after a Latin
+#: letter. Characters that some engines alone take for white space (such as U+001C) never start one.
+WORDS = re.compile(
+    r"[ \t\n\r]?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?])|\s*\S+(?:[^\S \t\n\r]\s*\S*)*|\s+"
+)
 
 
 def read_vocabulary(path: str) -> str:
@@ -89,7 +91,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         words = iter(number)
         # A few words at a time, as an encoding holds far more than its ids.
         while some := list(islice(words, 4096)):
-            for encoding in tokenizers[0].encode_batch(some, add_special_tokens=False):
+            for encoding in tokenizers[0].encode_batch_fast(some, add_special_tokens=False):
                 table.extend(encoding.ids)
                 counts.append(len(encoding.ids))
         ids, counts = np.array(table, np.int32), np.array(counts, np.int64)

@@ -43,7 +43,7 @@ def with_token_count(docs: DataFrame, vocabulary: str, name: str = "tokens") ->
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
             new = list({w for w in words if w not in known})
-            encoded = tokenizers[0].encode_batch(new, add_special_tokens=False)
+            encoded = tokenizers[0].encode_batch_fast(new, add_special_tokens=False)
             known.update((w, len(e.ids)) for w, e in zip(new, encoded))
             counts.append(sum(map(known.__getitem__, words)))
         return [pa.array(counts, pa.int64())]
