@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tally.functions import age_bucket, parse_tally_day, percentage, share_sum
+from tally.functions import age_bucket, parse_count, parse_tally_day, percentage, share_sum
 from tally.operators import top_k, top_n_per_group
 from tally.plans.enrolment_reports import AGE_BUCKET_SQL, over_enrolments, typed_measures
 from tally.plans.sql import TYPED_ENROLMENTS_CTE, pct_sql, tally_day_sql
@@ -377,3 +377,47 @@ top_agencies_per_state_at = over_enrolments(top_agencies_per_state)
 top_districts_by_enrolments_in_state_at = over_enrolments(top_districts_by_enrolments_in_state)
 sub_districts_per_state_district_at = over_enrolments(sub_districts_per_state_district)
 geography_dimension_at = over_enrolments(geography_dimension)
+
+
+def agency_rejection_ratio(enrolments: DataFrame) -> DataFrame:
+    """Each agency's rejections against those to expect from the people it serves.
+
+    The expected number applies the overall rejection rate of each state, gender and age bucket
+    to the agency's own enrolments there. Rows without two counts of 0 or more are left out.
+    """
+    stratum = ["state", "gender", "bucket"]
+    typed = enrolments.select(
+        "private_agency", "state", "gender", age_bucket(parse_count("age")).alias("bucket"),
+        parse_count("generated").alias("gen_n"), parse_count("rejected").alias("rej_n"),
+    ).where("gen_n >= 0 AND rej_n >= 0")
+    parts = typed.groupBy("private_agency", *stratum).agg(
+        F.sum(F.col("gen_n") + F.col("rej_n")).alias("enr"), F.sum("rej_n").alias("rej")
+    )
+    everyone = Window.partitionBy(*stratum)
+    rate = F.try_divide(F.sum("rej").over(everyone).cast("double"), F.sum("enr").over(everyone).cast("double"))
+    return (
+        parts.withColumn("expected", F.coalesce(F.col("enr") * rate, F.lit(0.0)))
+        .groupBy("private_agency")
+        .agg(
+            F.sum("enr").alias("total_enrolments"),
+            F.sum("rej").alias("total_rejected"),
+            F.sum("expected").alias("expected_rejected"),
+        )
+        .withColumn("rejection_ratio", F.try_divide(F.col("total_rejected").cast("double"), F.col("expected_rejected")))
+    )
+
+
+AGENCY_REJECTION_RATIO_SQL = f"""
+WITH {TYPED_ENROLMENTS_CTE},
+strata AS (
+  SELECT private_agency, enr_n, rej_n,
+         sum(rej_n) OVER s / NULLIF(CAST(sum(enr_n) OVER s AS DOUBLE), 0) AS rate
+  FROM typed WHERE gen_n >= 0 AND rej_n >= 0
+  WINDOW s AS (PARTITION BY state, gender, {AGE_BUCKET_SQL})),
+agencies AS (
+  SELECT private_agency, CAST(sum(enr_n) AS BIGINT) AS total_enrolments, CAST(sum(rej_n) AS BIGINT) AS total_rejected,
+         sum(coalesce(enr_n * rate, 0)) AS expected_rejected
+  FROM strata GROUP BY private_agency)
+SELECT *, total_rejected / NULLIF(expected_rejected, 0) AS rejection_ratio FROM agencies"""
+
+agency_rejection_ratio_at = over_enrolments(agency_rejection_ratio)

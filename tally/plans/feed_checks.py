@@ -165,3 +165,48 @@ def quarantine_share_by_file_day(lines: DataFrame) -> DataFrame:
 
 def quarantine_share_by_file_day_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return quarantine_share_by_file_day(_feed(spark, base_dir))
+
+
+def feed_file_completeness(lines: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Lines received against the count announced for each file, to catch cut and lost deliveries.
+
+    A file's latest manifest entry counts. missing_lines is negative when more lines arrived
+    than were announced.
+    """
+    received = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("received_lines"))
+    announced = manifests.groupBy("file_name").agg(F.max_by("n_lines", "sent_at").alias("announced_lines"))
+    both = received.unionByName(announced, allowMissingColumns=True).groupBy("file_name").agg(
+        F.max("announced_lines").alias("announced_lines"),
+        F.coalesce(F.max("received_lines"), F.lit(0)).cast("bigint").alias("received_lines"),
+    )
+    missing = F.col("announced_lines") - F.col("received_lines")
+    status = (
+        F.when(missing.isNull(), "undeclared")
+        .when(missing == 0, "complete")
+        .when(F.col("received_lines") == 0, "not_received")
+        .when(missing > 0, "truncated")
+        .otherwise("surplus")
+    )
+    return both.withColumn("missing_lines", missing).withColumn("status", status)
+
+
+def feed_file_completeness_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_file_completeness(_feed(spark, base_dir), load_table(spark, base_dir, "feed_manifests"))
+
+
+FEED_FILE_COMPLETENESS_SQL = """
+WITH latest AS (
+  SELECT file_name, n_lines FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY sent_at DESC) AS nth FROM feed_manifests)
+  WHERE nth = 1),
+received AS (SELECT file_name, count(*) AS n FROM enrolment_lines GROUP BY file_name),
+counts AS (
+  SELECT coalesce(l.file_name, r.file_name) AS file_name, l.n_lines AS announced_lines,
+         CAST(coalesce(r.n, 0) AS BIGINT) AS received_lines
+  FROM latest l FULL JOIN received r ON l.file_name = r.file_name)
+SELECT *, announced_lines - received_lines AS missing_lines,
+       CASE WHEN announced_lines IS NULL THEN 'undeclared'
+            WHEN announced_lines = received_lines THEN 'complete'
+            WHEN received_lines = 0 THEN 'not_received'
+            WHEN received_lines < announced_lines THEN 'truncated' ELSE 'surplus' END AS status
+FROM counts"""

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("enrolments", "enrolment_lines", "survey_lines", "dataset_specs")
+TABLES = ("enrolments", "enrolment_lines", "survey_lines", "dataset_specs", "feed_manifests")
 
 
 def duckdb_rows(base_dir: str, sql: str) -> list[tuple]:
