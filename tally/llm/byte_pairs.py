@@ -16,6 +16,7 @@ import json
 import os
 import re
 from array import array
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -65,6 +66,17 @@ def pieces(vocabulary: str) -> list[bytes]:
     return [plain.get(i, b"") for i in range(max(plain) + 1)]
 
 
+@lru_cache(maxsize=1)
+def tokenizer_of(vocabulary: str):
+    """The tokenizer of a vocabulary, built once for all the tasks of a Python worker."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """`docs` with `token_ids` (array of int): the ids of `text`.
 
@@ -73,15 +85,9 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     text leaves its task. A `token_ids` column of `docs` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    tokenizers: list = []
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        from tokenizers import Tokenizer
-
-        if not tokenizers:
-            tokenizers.append(Tokenizer.from_str(shared.value))
-            tokenizers[0].no_truncation()
-            tokenizers[0].no_padding()
+        tokenizer = tokenizer_of(shared.value)
         number: dict[str, int] = {}
         positions = []
         for text in batch["text"].to_pylist():
@@ -91,7 +97,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         words = iter(number)
         # A few words at a time, as an encoding holds far more than its ids.
         while some := list(islice(words, 4096)):
-            for encoding in tokenizers[0].encode_batch_fast(some, add_special_tokens=False):
+            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 table.extend(encoding.ids)
                 counts.append(len(encoding.ids))
         ids, counts = np.array(table, np.int32), np.array(counts, np.int64)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tally.llm.common import mixed, saved, with_columns
 from tally.llm.suffix_order import common_prefixes, suffix_order
@@ -34,8 +35,11 @@ WINDOW, ANCHOR = 400, 200
 SYMBOL = 8
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
 RESULTS = ("n_bytes", "n_removed", "n_spans", "kept")
-#: `again` lists the other places of a stretch that its text repeats.
-STRETCH = "row binary, anchor long, body long, at int, starts int, lead int, again array<int>"
+#: `times` is how often a text holds the stretch. The first stretch of a text carries `own`: the
+#: runs of bytes that the text itself repeats.
+STRETCH = (
+    "row binary, anchor long, body long, at int, starts int, lead int, times int, own array<struct<at: int, end: int>>"
+)
 
 
 def hashes(data: np.ndarray, width: int) -> np.ndarray:
@@ -73,6 +77,13 @@ def stretches(text: str) -> tuple[np.ndarray, ...]:
     return grams[where[first]], mixed(ends + (count * 1000 + lead).astype(np.uint64)), first, count, lead
 
 
+def joined_runs(at: np.ndarray, end: np.ndarray) -> list[dict[str, int]]:
+    """The runs that spans form, both edges of which ascend."""
+    opens = np.flatnonzero(np.concatenate([[True], at[1:] > end[:-1]])[: len(at)])
+    closes = np.concatenate([opens[1:], [len(at)]])[: len(opens)] - 1
+    return [{"at": a, "end": b} for a, b in zip(at[opens].tolist(), end[closes].tolist())]
+
+
 def shared_windows(texts: list[bytes], anchors: np.ndarray, leads: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """For each stretch, which of its windows occur in another one with the same anchor."""
     # One text of symbols: each stretch's blocks before the anchor, the anchor, those after it.
@@ -118,32 +129,33 @@ def without_repeats(docs: DataFrame, shard_rows: int = 2000, most_rows: int = 81
     row = F.unhex(F.md5(name.cast("binary"))).alias("row")
     texts = docs.select(row, F.coalesce("text", F.lit("")).alias("text"))
 
+    schema = to_arrow_schema(T._parse_datatype_string(STRETCH))
+
     def file_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, rows, again = [], [], []
+            found, rows, own = [], [], []
             for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
                 if len(text) * 4 >= WINDOW and len(text.encode()) >= WINDOW:
-                    columns = stretches(text)
-                    _, first, same = np.unique(columns[1], return_index=True, return_inverse=True)
-                    places: list[list[int] | None] = [None] * len(first)
-                    if len(first) < len(same):
-                        for at, start, i in zip(columns[2].tolist(), first[same].tolist(), same.tolist()):
-                            if at != columns[2][start]:
-                                places[i] = places[i] or []
-                                places[i].append(at)
-                    found.append([c[first] for c in columns])
+                    anchor, body, at, starts, lead = stretches(text)
+                    _, first, same, times = np.unique(body, return_index=True, return_inverse=True, return_counts=True)
+                    repeated = times[same] > 1
+                    runs = joined_runs(at[repeated], (at + starts - 1 + WINDOW)[repeated])
+                    # A stretch that repeats is never dropped, and its runs go with it.
+                    order = np.argsort(-times, kind="stable")
+                    first, times = first[order], times[order]
+                    found.append([anchor[first], body[first], at[first], starts[first], lead[first], times])
                     rows += [row] * len(first)
-                    again += places
+                    own += [runs or None] + [None] * (len(first) - 1)
             if found:
-                anchor, body, at, starts, lead = (np.concatenate(c) for c in zip(*found))
-                columns = [pa.array(rows, pa.binary()), pa.array(anchor.view(np.int64)), pa.array(body.view(np.int64))]
-                columns += [pa.array(c.astype(np.int32)) for c in (at, starts, lead)]
-                columns.append(pa.array(again, pa.list_(pa.int32())))
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "anchor", "body", "at", "starts", "lead", "again"])
+                anchor, body, *counts = (np.concatenate(c) for c in zip(*found))
+                columns = [rows, anchor.view(np.int64), body.view(np.int64), *[c.astype(np.int32) for c in counts], own]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, f.type) for c, f in zip(columns, schema)], names=schema.names
+                )
 
     same_anchor = Window.partitionBy("anchor")
     same_body = Window.partitionBy("anchor", "body")
-    times = F.sum(F.coalesce(F.array_size("again"), F.lit(0)) + 1)
+    times = F.sum("times")
     filed = texts.mapInArrow(file_stretches, STRETCH)
     repeated = saved(
         filed.withColumn("seen", times.over(same_anchor))
@@ -151,9 +163,8 @@ def without_repeats(docs: DataFrame, shard_rows: int = 2000, most_rows: int = 81
         .withColumn("copies", times.over(same_body))
         .withColumn("nth", F.row_number().over(same_body.orderBy("row", "at")))
     )
-    places = F.concat(F.array("at"), F.coalesce("again", F.array().cast("array<int>")))
-    whole = repeated.where("copies > 1").select("row", "starts", F.explode(places).alias("at"))
-    whole = whole.select("row", "at", (F.col("at") + F.col("starts") - 1 + WINDOW).alias("end"))
+    whole = repeated.where("copies > 1").select("row", "at", (F.col("at") + F.col("starts") - 1 + WINDOW).alias("end"))
+    whole = whole.union(repeated.select("row", F.inline("own")))
 
     # One copy of each stretch whose anchor has others; a row is there once, however often it repeats.
     partly = repeated.where("copies < seen AND nth = 1")
