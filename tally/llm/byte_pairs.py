@@ -68,7 +68,11 @@ def pieces(vocabulary: str) -> list[bytes]:
 
 @lru_cache(maxsize=1)
 def tokenizer_of(vocabulary: str):
-    """The tokenizer of a vocabulary, built once for all the tasks of a Python worker."""
+    """The tokenizer of a vocabulary, built once for all the tasks of a Python worker.
+
+    It uses one thread, as a task has one core.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)

@@ -24,10 +24,18 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def blocks(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches` in blocks of about `size` bytes, so that a task holds few texts at once."""
+    for batch in batches:
+        rows = max(1, batch.num_rows // max(1, -(-batch.nbytes // size)))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def with_columns(
     df: DataFrame, fields: list[T.StructField], compute: Callable[[pa.RecordBatch], list[pa.Array]]
 ) -> DataFrame:
-    """`df` with columns computed batch by batch in Python.
+    """`df` with columns computed block by block in Python.
 
     All other columns pass through untouched; one named like a new column is replaced.
     """
@@ -36,7 +44,7 @@ def with_columns(
     names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             columns = [batch.column(batch.schema.get_field_index(n)) for n in names]
             yield pa.RecordBatch.from_arrays(
                 columns + compute(batch), names=names + [f.name for f in fields]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tally.llm.common import mixed, saved, with_columns
+from tally.llm.common import blocks, mixed, saved, with_columns
 from tally.llm.suffix_order import common_prefixes, suffix_order
 from tally.sources.tables import load_table
 
@@ -132,7 +132,7 @@ def without_repeats(docs: DataFrame, shard_rows: int = 2000, most_rows: int = 81
     schema = to_arrow_schema(T._parse_datatype_string(STRETCH))
 
     def file_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             found, rows, own = [], [], []
             for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
                 if len(text) * 4 >= WINDOW and len(text.encode()) >= WINDOW:
@@ -189,7 +189,7 @@ def without_repeats(docs: DataFrame, shard_rows: int = 2000, most_rows: int = 81
         return pa.table({"row": pa.array(row, pa.binary()), "at": pa.array(at, pa.int32()), "end": pa.array(end, pa.int32())})
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches):
             keys = [hashes(np.frombuffer(b, np.uint8), WINDOW) for b in batch["bytes"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["anchor"], batch["at"], batch["copies"], pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64()))],
