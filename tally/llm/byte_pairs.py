@@ -5,9 +5,9 @@ documents. Texts are split into words, the distinct words are encoded, and their
 are joined back by position. Decoding joins ids to the pieces they stand for; the
 vocabulary's size is fixed, so each task holds the whole id-to-piece table.
 
-A word here is white space followed by other characters, up to a punctuation mark. The vocabulary's own
-pre-splitting never reaches across the start of such a word, so the joined ids
-are those of encoding the whole text at once.
+A word here is white space followed by other characters; letters end before a digit or mark.
+The vocabulary's own pre-splitting never reaches across the start of such a word, so the
+joined ids are those of encoding the whole text at once.
 """
 
 from __future__ import annotations
@@ -28,10 +28,11 @@ from pyspark.sql import types as T
 from tally.llm.common import with_columns
 from tally.sources.tables import load_table
 
-#: A new word starts only at a plain blank after a visible character, or at a mark after a Latin
-#: letter. Characters that some engines alone take for white space (such as U+001C) never start one.
+#: A new word starts only at a plain blank after a visible character, or at a digit or mark (but no
+#: apostrophe) after Latin letters. Characters that some engines alone take for white space (such as
+#: U+001C) never start one.
 WORDS = re.compile(
-    r"[ \t\n\r]?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?])|\s*\S+(?:[^\S \t\n\r]\s*\S*)*|\s+"
+    r"[ \t\n\r]?[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-&(-@\[-`{-~])|\s*\S+(?:[^\S \t\n\r]\s*\S*)*|\s+"
 )
 
 

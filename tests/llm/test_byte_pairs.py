@@ -41,7 +41,7 @@ def test_empty_table(spark):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\t\x1c\x1f\x85　'sa!é.,")))
+@given(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\t\x1c\x1f\x85　'sa!é.,$<|>7_-")))
 def test_words_encode_apart(tokenizer, text):
     words = byte_pairs.WORDS.findall(text)
     assert "".join(words) == text
