@@ -17,7 +17,7 @@ and which records are malformed:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions import strip_white_space
@@ -143,18 +143,22 @@ def survey_header_drift(survey_lines: DataFrame, layout: Layout = SURVEY) -> Dat
     )
 
 
+def survey_value_class(value: Column) -> Column:
+    """What a survey Value field holds: a number, a marker, nothing, or something else."""
+    return (
+        F.when(value.isNull(), "empty")
+        .when(value.rlike(PLAIN_NUMBER), "number")
+        .when(value.rlike(GROUPED_NUMBER), "grouped_number")
+        .when(value == "C", "confidential")
+        .when(value == "S", "suppressed")
+        .otherwise("other")
+    )
+
+
 def survey_value_classes(survey_lines: DataFrame) -> DataFrame:
     """Well-formed survey records per (Variable_code, class of the Value field)."""
     good = dropmalformed_load(survey_lines, SURVEY)
-    v = F.col("Value")
-    value_class = (
-        F.when(v.isNull(), "empty")
-        .when(v.rlike(PLAIN_NUMBER), "number")
-        .when(v.rlike(GROUPED_NUMBER), "grouped_number")
-        .when(v == "C", "confidential")
-        .when(v == "S", "suppressed")
-        .otherwise("other")
-    )
+    value_class = survey_value_class(F.col("Value"))
     return good.groupBy("Variable_code", value_class.alias("value_class")).agg(
         F.count(F.lit(1)).alias("n_records")
     )
