@@ -7,6 +7,8 @@ returned DataFrame no longer depends on the computation that produced it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tally.jobs import quarantine_ingest, report_suite
 from tally.plans.enrolment_quality import deduplicated_enrolments, typed_enrolments
 from tally.session import run_dir
 from tally.sinks.parquet import publish_parquet
-from tally.sources.layouts import ENROLMENT_FEED
+from tally.sources.layouts import ENROLMENT_FEED, SURVEY, Layout
 from tally.sources.specs import validate_specs
 from tally.sources.tables import load_enrolments, load_table
 
@@ -38,31 +40,40 @@ def enrolment_report_suite_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_suite(load_enrolments(spark, base_dir), run_dir(spark, "report_suite"))
 
 
-def archived_republish_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the feed ingest twice into the same folders: the rerun archives the first run.
+def archived_republish(feeds: list[tuple[DataFrame, Layout]], output_dir: str) -> DataFrame:
+    """Publish each feed twice into the same folders: the rerun archives the first run.
 
-    Returns one row per table folder afterwards: which table, whether it is
-    the current one or an archive, its path and row count.
+    Returns one row per table folder afterwards: the feed's dataset, which table, whether it is
+    the current one or an archive, its path and row count (0 for an empty table).
     """
-    out = run_dir(spark, "republish")
-    lines = load_table(spark, base_dir, "enrolment_lines")
-    first = quarantine_ingest(lines, ENROLMENT_FEED, f"{out}/good", f"{out}/bad")
-    second = quarantine_ingest(lines, ENROLMENT_FEED, f"{out}/good", f"{out}/bad")
+    spark = feeds[0][0].sparkSession
     folders = []
-    for table, result in (("good", second.good_table), ("bad", second.bad_table)):
-        folders.append((table, "current", result.path))
-        folders.append((table, "archive", result.archived_to))
-    assert first.loaded == second.loaded
-    frames = [
-        spark.read.parquet(path).select(
-            F.lit(table).alias("table"), F.lit(kind).alias("kind"), F.lit(path).alias("path")
+    for lines, layout in feeds:
+        paths = [f"{output_dir}/{layout.dataset}/{table}" for table in ("good", "bad")]
+        quarantine_ingest(lines, layout, *paths)
+        rerun = quarantine_ingest(lines, layout, *paths)
+        for table, result in (("good", rerun.good_table), ("bad", rerun.bad_table)):
+            folders.append((layout.dataset, table, "current", result.path))
+            folders.append((layout.dataset, table, "archive", result.archived_to))
+    counts = [
+        spark.read.parquet(path)
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select(
+            F.lit(dataset).alias("dataset"), F.lit(table).alias("table"), F.lit(kind).alias("kind"),
+            F.lit(path).alias("path"), "n_rows",
         )
-        for table, kind, path in folders
+        for dataset, table, kind, path in folders
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def archived_republish_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Republish both feeds and list the current and archived tables."""
+    feeds = [
+        (load_table(spark, base_dir, "enrolment_lines"), ENROLMENT_FEED),
+        (load_table(spark, base_dir, "survey_lines"), SURVEY),
     ]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    return union.groupBy("table", "kind", "path").agg(F.count(F.lit(1)).alias("n_rows"))
+    return archived_republish(feeds, run_dir(spark, "republish"))
 
 
 def dataset_spec_validation_at(spark: SparkSession, base_dir: str) -> DataFrame:
