@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -228,10 +230,14 @@ SELECT state, CAST(count(*) AS BIGINT) AS n_rows,
 FROM enrolments GROUP BY state"""
 
 
-def typed_enrolments(enrolments: DataFrame) -> DataFrame:
-    """The tally table with the date and counts typed and the original text of bad values kept."""
+def typed_enrolments(enrolments: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The tally table with the date and counts typed and the original text of bad values kept.
+
+    Columns named in `keep` come first, as they are.
+    """
     gen, rej = parse_count("generated"), parse_count("rejected")
     return enrolments.select(
+        *keep,
         parse_tally_day("date").alias("tally_day"),
         "registrar", "private_agency", "state", "district", "sub_district", "pincode", "gender",
         parse_count("age").alias("age_n"),

@@ -164,16 +164,19 @@ def survey_value_classes(survey_lines: DataFrame) -> DataFrame:
     )
 
 
+def is_header_row() -> Column:
+    """True for a parsed feed line that holds column names instead of values."""
+
+    def named(c: str) -> Column:
+        return F.lower(strip_white_space(c)).eqNullSafe(F.lit(c))
+
+    return named("date") & named("state")
+
+
 def header_rows_in_feed(enrolment_lines: DataFrame) -> DataFrame:
     """Well-formed lines of headerless feed files that are really a header line."""
     parsed = parse_lines(enrolment_lines, ENROLMENT_FEED).where(F.col(CORRUPT_COLUMN).isNull())
-
-    def folded(c: str):
-        return F.lower(strip_white_space(c))
-
-    return parsed.where((folded("date") == "date") & (folded("state") == "state")).select(
-        "file_name", "line_no"
-    )
+    return parsed.where(is_header_row()).select("file_name", "line_no")
 
 
 # ---------------------------------------------------------------- runners over a base folder
