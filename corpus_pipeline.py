@@ -36,8 +36,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents without passages that occur elsewhere; those of which nothing is left go."""
-    found = repeated_passages.kept_text(repeated_passages.without_repeats(docs))
+    """Documents without passages of over 50 words, or of 400 bytes, that occur elsewhere.
+
+    Those of which nothing is left go.
+    """
+    found = repeated_passages.kept_text(repeated_passages.without_repeats(docs, words=51))
     left = found.where((F.col("n_removed") == 0) | F.col("text").rlike(mixing.WORD))
     return like_documents(left, docs.columns)
 

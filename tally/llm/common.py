@@ -69,14 +69,15 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_ODD), -1, 1 << 64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
-#: A 64-bit value for each byte; A-Z share those of a-z.
-_BYTE = mixed(np.arange(1, 257, dtype=np.uint64) * _ODD)
-_BYTE[65:91] = _BYTE[97:123]
+#: A 64-bit value for each byte; in FOLDED, A-Z share those of a-z.
+EXACT = mixed(np.arange(1, 257, dtype=np.uint64) * _ODD)
+FOLDED = EXACT.copy()
+FOLDED[65:91] = FOLDED[97:123]
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def words_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start of each word in the bytes of a text, and a 64-bit hash of it with A-Z in lower case.
+def words_of(data: np.ndarray, values: np.ndarray = FOLDED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each word in the bytes of a text, and a 64-bit hash of its bytes' `values`.
 
     A word's hash is the polynomial of its bytes: the difference of two prefix sums, divided
     by the power of its start. That gives all words of a text in a few array operations.
@@ -90,13 +91,13 @@ def words_of(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             steps[0] = 1
             _powers[i] = np.cumprod(steps, dtype=np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _powers[0][: len(data)], out=sums[1:])
-    return begin, mixed((sums[end] - sums[begin]) * _powers[1][begin] + (end - begin).astype(np.uint64))
+    np.cumsum(values[data] * _powers[0][: len(data)], out=sums[1:])
+    return begin, end, mixed((sums[end] - sums[begin]) * _powers[1][begin] + (end - begin).astype(np.uint64))
 
 
 def shingles_of(text: str | None, width: int = 5) -> np.ndarray:
     """Sorted distinct hashes of each `width` words in a row; of all words if there are fewer."""
-    _, words = words_of(np.frombuffer((text or "").encode(), np.uint8))
+    *_, words = words_of(np.frombuffer((text or "").encode(), np.uint8))
     if not len(words):
         return words
     count = max(1, len(words) - width + 1)

@@ -49,7 +49,7 @@ def passages(text: str | None) -> np.ndarray:
     pairs = (kinds[:-1] * 37 + kinds[1:] * 11) % 64
     shares = np.bincount(home[1:] * 64 + pairs, minlength=count * 64)
     out[:, KIND_COUNT : KIND_COUNT + 64] = np.sqrt(shares.reshape(count, -1) / sizes)
-    begin, words = words_of(data)
+    begin, _, words = words_of(data)
     if len(words):
         home = home[begin]
         many = np.maximum(1, np.bincount(home, minlength=count))

@@ -1,7 +1,8 @@
 """Removal of long passages that occur anywhere else in the corpus, to the byte.
 
-Each window of 400 bytes is filed under its anchor: of the 200-byte strings in it, the one of
-least hash. Equal windows have equal anchors at the same place, so the windows of one anchor
+What is long is told in bytes, and if wanted in words too: 400 bytes can be 30 words or 100.
+Each window of that length is filed under its anchor: of the strings in it that are half as
+long, the one of least hash. Equal windows have equal anchors at the same place, so the windows of one anchor
 are all that must be compared. Neighbouring windows share an anchor and travel as one stretch
 of text:
 
@@ -26,24 +27,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tally.llm.common import blocks, mixed, saved, with_columns
+from tally.llm.common import EXACT, blocks, mixed, saved, with_columns, words_of
 from tally.llm.suffix_order import common_prefixes, suffix_order
 from tally.sources.tables import load_table
 
-WINDOW, ANCHOR = 400, 200
-#: Stretches are cut into symbols of this many bytes, counted from the anchor.
+#: Stretches are compared in symbols of this many bytes, counted from the anchor; a word is one.
 SYMBOL = 8
 FACTOR = np.uint64(0xD6E8FEB86659FD93)
 RESULTS = ("n_bytes", "n_removed", "n_spans", "kept")
-#: `times` is how often a text holds the stretch. The first stretch of a text carries `own`: the
-#: runs of bytes that the text itself repeats.
+#: A stretch has `size` bytes and `starts` windows, of `words` or of bytes. `times` is how often a
+#: text holds it. The first stretch of a text carries `own`: the runs of bytes that the text itself repeats.
 STRETCH = (
-    "row binary, anchor long, body long, at int, starts int, lead int, times int, own array<struct<at: int, end: int>>"
+    "row binary, words boolean, anchor long, body long, at int, size int, starts int, lead int, times int, "
+    "own array<struct<at: int, end: int>>"
 )
 
 
+def units(text: bytes, words: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of a text, or hashes of its words, with the places where each begins and ends."""
+    data = np.frombuffer(text, np.uint8)
+    if words:
+        begin, end, values = words_of(data, EXACT)
+        return values, begin, end
+    places = np.arange(len(data) + 1)
+    return data, places[:-1], places[1:]
+
+
+def anchor_size(window: int) -> int:
+    """Half a window, so that its first and last string of this size cover it."""
+    return (window + 1) // 2
+
+
 def hashes(data: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of the `width` bytes at each place, by doubling the width hashed so far."""
+    """A 64-bit hash of the `width` units at each place, by doubling the width hashed so far."""
     out = mixed(data.astype(np.uint64) + np.uint64(1))
     done = 1
     while done < width:
@@ -57,11 +73,11 @@ def hashes(data: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def stretches(text: str) -> tuple[np.ndarray, ...]:
+def stretches(values: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
     """Runs of windows with the same anchor: its hash, the run's hash, first window, windows, and
     how far into the first window the anchor lies."""
-    grams = hashes(np.frombuffer(text.encode(), np.uint8), ANCHOR)
-    choices = WINDOW - ANCHOR + 1
+    grams = hashes(values, anchor_size(window))
+    choices = window - anchor_size(window) + 1
     least, where, done = grams, np.arange(len(grams), dtype=np.int32), 1
     while done < choices:
         step = min(done, choices - done)
@@ -72,7 +88,7 @@ def stretches(text: str) -> tuple[np.ndarray, ...]:
     first = np.concatenate([[0], np.flatnonzero(where[1:] != where[:-1]) + 1])
     last = np.concatenate([first[1:], [len(where)]]) - 1
     count, lead = last - first + 1, where[first] - first
-    end = WINDOW - ANCHOR
+    end = choices - 1
     ends = mixed(grams[first] * FACTOR + grams[first + end]) * FACTOR + mixed(grams[last] * FACTOR + grams[last + end])
     return grams[where[first]], mixed(ends + (count * 1000 + lead).astype(np.uint64)), first, count, lead
 
@@ -84,15 +100,18 @@ def joined_runs(at: np.ndarray, end: np.ndarray) -> list[dict[str, int]]:
     return [{"at": a, "end": b} for a, b in zip(at[opens].tolist(), end[closes].tolist())]
 
 
-def shared_windows(texts: list[bytes], anchors: np.ndarray, leads: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+def shared_windows(
+    texts: list[np.ndarray], anchors: np.ndarray, leads: np.ndarray, starts: np.ndarray, window: int
+) -> list[np.ndarray]:
     """For each stretch, which of its windows occur in another one with the same anchor."""
     # One text of symbols: each stretch's blocks before the anchor, the anchor, those after it.
     parts, places = [], []
-    size = 0
+    size, block = 0, SYMBOL // texts[0].itemsize
     for text, anchor, lead in zip(texts, anchors, leads):
-        before, after = lead // SYMBOL, (len(text) - lead - ANCHOR) // SYMBOL
-        left = np.frombuffer(text, "<u8", before, lead - before * SYMBOL)
-        right = np.frombuffer(text, "<u8", after, lead + ANCHOR)
+        tail = lead + anchor_size(window)
+        before, after = lead // block, (len(text) - tail) // block
+        left = text[lead - before * block : lead].view(np.uint64)
+        right = text[tail : tail + after * block].view(np.uint64)
         parts += [left, [anchor], right, [0]]
         places.append(size + before)
         size += before + after + 2
@@ -101,13 +120,12 @@ def shared_windows(texts: list[bytes], anchors: np.ndarray, leads: np.ndarray, s
     common = np.array(common_prefixes(sequence, suffix_order(sequence)))
 
     # A shared window spans the anchor and at least all but one of the blocks around it.
-    needed = (WINDOW - ANCHOR) // SYMBOL
+    needed = (window - anchor_size(window)) // block
     chosen = []
     for place, lead, count in zip(places, leads, starts):
-        chosen.append(common[place - (lead - np.arange(count)) // SYMBOL] >= needed)
+        chosen.append(common[place - (lead - np.arange(count)) // block] >= needed)
     stretch = np.repeat(np.arange(len(texts)), starts)
-    keys = [hashes(np.frombuffer(t, np.uint8), WINDOW) for t in texts]
-    key = np.concatenate(keys) ^ mixed(np.asarray(anchors)[stretch])
+    key = np.concatenate([hashes(t, window) for t in texts]) ^ mixed(np.asarray(anchors)[stretch])
     picked = np.flatnonzero(np.concatenate(chosen))
     _, inverse, many = np.unique(key[picked], return_inverse=True, return_counts=True)
     shared = np.zeros(len(key), bool)
@@ -115,12 +133,14 @@ def shared_windows(texts: list[bytes], anchors: np.ndarray, leads: np.ndarray, s
     return np.split(shared, np.cumsum(starts)[:-1])
 
 
-def without_repeats(docs: DataFrame, shard_rows: int = 2000, most_rows: int = 8192) -> DataFrame:
+def without_repeats(
+    docs: DataFrame, window: int = 400, words: int | None = None, shard_rows: int = 2000, most_rows: int = 8192
+) -> DataFrame:
     """`docs` with the bytes left of each text once repeated passages are taken out.
 
-    A byte is removed if it lies in 400 bytes of UTF-8 that also start anywhere else, in the
-    same text or another; all texts are judged as they came, so every copy goes. n_bytes is the
-    text's size, n_removed the bytes taken out, n_spans the runs they form, kept (binary) the
+    A byte is removed if it lies in `window` bytes of UTF-8 that also start anywhere else, in the
+    same text or another, or in a run of `words` words that does, whatever blanks divide them. All
+    texts are judged as they came, so every copy goes. n_bytes is the text's size, n_removed the bytes taken out, n_spans the runs they form, kept (binary) the
     rest. NULL is an empty text. Columns of `docs` named like a result are replaced.
     """
     docs = docs.drop(*RESULTS)
@@ -130,25 +150,34 @@ def without_repeats(docs: DataFrame, shard_rows: int = 2000, most_rows: int = 81
     texts = docs.select(row, F.coalesce("text", F.lit("")).alias("text"))
 
     schema = to_arrow_schema(T._parse_datatype_string(STRETCH))
+    windows = {False: window} | ({True: words} if words else {})
 
     def file_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
             found, rows, own = [], [], []
             for row, text in zip(batch["row"].to_pylist(), batch["text"].to_pylist()):
-                if len(text) * 4 >= WINDOW and len(text.encode()) >= WINDOW:
-                    anchor, body, at, starts, lead = stretches(text)
-                    _, first, same, times = np.unique(body, return_index=True, return_inverse=True, return_counts=True)
+                data = text.encode()
+                for kind, width in windows.items():
+                    if len(data) < width:
+                        continue
+                    values, begin, end = units(data, kind)
+                    if len(values) < width:
+                        continue
+                    anchor, body, first, starts, lead = stretches(values, width)
+                    at, end = begin[first], end[first + starts - 1 + width - 1]
+                    _, one, same, times = np.unique(body, return_index=True, return_inverse=True, return_counts=True)
                     repeated = times[same] > 1
-                    runs = joined_runs(at[repeated], (at + starts - 1 + WINDOW)[repeated])
+                    runs = joined_runs(at[repeated], end[repeated])
                     # A stretch that repeats is never dropped, and its runs go with it.
                     order = np.argsort(-times, kind="stable")
-                    first, times = first[order], times[order]
-                    found.append([anchor[first], body[first], at[first], starts[first], lead[first], times])
-                    rows += [row] * len(first)
-                    own += [runs or None] + [None] * (len(first) - 1)
+                    one, times = one[order], times[order]
+                    kinds = np.full(len(one), kind)
+                    found.append([kinds, anchor[one], body[one], at[one], (end - at)[one], starts[one], lead[one], times])
+                    rows += [row] * len(one)
+                    own += [runs or None] + [None] * (len(one) - 1)
             if found:
-                anchor, body, *counts = (np.concatenate(c) for c in zip(*found))
-                columns = [rows, anchor.view(np.int64), body.view(np.int64), *[c.astype(np.int32) for c in counts], own]
+                kinds, anchor, body, *counts = (np.concatenate(c) for c in zip(*found))
+                columns = [rows, kinds, anchor.view(np.int64), body.view(np.int64), *[c.astype(np.int32) for c in counts], own]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(columns, schema)], names=schema.names
                 )
@@ -163,49 +192,59 @@ def without_repeats(docs: DataFrame, shard_rows: int = 2000, most_rows: int = 81
         .withColumn("copies", times.over(same_body))
         .withColumn("nth", F.row_number().over(same_body.orderBy("row", "at")))
     )
-    whole = repeated.where("copies > 1").select("row", "at", (F.col("at") + F.col("starts") - 1 + WINDOW).alias("end"))
+    whole = repeated.where("copies > 1").select("row", "at", (F.col("at") + F.col("size")).alias("end"))
     whole = whole.union(repeated.select("row", F.inline("own")))
 
     # One copy of each stretch whose anchor has others; a row is there once, however often it repeats.
     partly = repeated.where("copies < seen AND nth = 1")
     different = partly.groupBy("anchor").agg(F.count("*").alias("bodies"))
-    partly = partly.join(different, "anchor").select("row", "anchor", "body", "copies", "at", "starts", "lead", "bodies")
+    partly = partly.join(different, "anchor").select(
+        "row", "words", "anchor", "body", "copies", "at", "size", "starts", "lead", "bodies"
+    )
     text_of = texts.join(partly, "row").select(
         *partly.columns,
-        F.substring(F.col("text").cast("binary"), F.col("at") + 1, F.col("starts") - 1 + WINDOW).alias("bytes"),
+        F.substring(F.col("text").cast("binary"), F.col("at") + 1, F.col("size")).alias("bytes"),
     )
     text_of = saved(text_of.dropDuplicates(["anchor", "body"]))
 
     def compare(table: pa.Table) -> pa.Table:
+        kind = table["words"][0].as_py()
         leads, starts = table["lead"].to_numpy(), table["starts"].to_numpy()
-        found = shared_windows(table["bytes"].to_pylist(), table["anchor"].to_numpy().view(np.uint64), leads, starts)
+        texts, begins, ends = zip(*[units(b, kind) for b in table["bytes"].to_pylist()])
+        found = shared_windows(texts, table["anchor"].to_numpy().view(np.uint64), leads, starts, windows[kind])
         rows, ats = table["row"].to_pylist(), table["at"].to_pylist()
         spans = []
-        for row, at, copies, shared in zip(rows, ats, table["copies"].to_pylist(), found):
+        for row, at, copies, shared, begin, end in zip(rows, ats, table["copies"].to_pylist(), found, begins, ends):
             if copies == 1 and shared.any():
                 edges = np.flatnonzero(np.diff(np.concatenate([[0], shared, [0]])))
-                spans += [(row, at + a, at + b - 1 + WINDOW) for a, b in edges.reshape(-1, 2).tolist()]
+                spans += [(row, at + begin[a], at + end[b - 1 + windows[kind] - 1]) for a, b in edges.reshape(-1, 2)]
         row, at, end = zip(*spans) if spans else ((), (), ())
         return pa.table({"row": pa.array(row, pa.binary()), "at": pa.array(at, pa.int32()), "end": pa.array(end, pa.int32())})
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            keys = [hashes(np.frombuffer(b, np.uint8), WINDOW) for b in batch["bytes"].to_pylist()]
+            found = []
+            for kind, at, text in zip(*[batch[c].to_pylist() for c in ("words", "at", "bytes")]):
+                values, begin, end = units(text, kind)
+                keys = hashes(values, windows[kind])
+                found.append((keys.view(np.int64), at + begin[: len(keys)], at + end[windows[kind] - 1 :]))
+            key, at, end = (np.concatenate(c) for c in zip(*found)) if found else ([], [], [])
+            every = [pa.array(key, pa.int64()), pa.array(at, pa.int32()), pa.array(end, pa.int32())]
+            offsets = np.cumsum([0, *[len(f[0]) for f in found]]).astype(np.int32)
+            keys = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(every, ["key", "at", "end"]))
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["anchor"], batch["at"], batch["copies"], pa.array([k.view(np.int64) for k in keys], pa.list_(pa.int64()))],
-                names=["row", "anchor", "at", "copies", "keys"],
+                [batch["row"], batch["anchor"], batch["copies"], keys], names=["row", "anchor", "copies", "keys"]
             )
 
     shards = max(1, -(-text_of.count() // shard_rows))
     few = text_of.where(F.col("bodies") <= most_rows)
-    few = few.groupBy(F.pmod("anchor", F.lit(shards))).applyInArrow(compare, "row binary, at int, end int")
+    few = few.groupBy("words", F.pmod("anchor", F.lit(shards))).applyInArrow(compare, "row binary, at int, end int")
     many = text_of.where(F.col("bodies") > most_rows).mapInArrow(
-        list_windows, "row binary, anchor long, at int, copies long, keys array<long>"
+        list_windows, "row binary, anchor long, copies long, keys array<struct<key: long, at: int, end: int>>"
     )
-    many = many.select("row", "anchor", "at", "copies", F.posexplode("keys").alias("nth", "key"))
+    many = many.select("row", "anchor", "copies", F.inline("keys"))
     again = many.groupBy("anchor", "key").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "key")
-    many = many.where("copies = 1").join(again, ["anchor", "key"])
-    many = many.select("row", (F.col("at") + F.col("nth")).alias("at"), (F.col("at") + F.col("nth") + WINDOW).alias("end"))
+    many = many.where("copies = 1").join(again, ["anchor", "key"]).select("row", "at", "end")
 
     spans = whole.union(few).union(many).distinct()
     spans = spans.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "end"))).alias("spans"))

@@ -22,3 +22,12 @@ def test_every_stage_takes_effect(spark, data_root, scratch_dir):
     sizes = [sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in left[n]) for n in ("repeated_passages", "source_mixing")]
     assert abs(sizes[0] - sizes[1]) <= 20
     assert sorted(r.text or "" for r in left["byte_pairs"]) == sorted(r.text or "" for r in left["source_mixing"])
+
+
+def test_passages_of_over_50_words_go(spark):
+    # Made up for the test: 51 words that two texts share, under 400 bytes long.
+    passage = " ".join(f"w{i}" for i in range(51))
+    rows = [(1, f"one {passage} two"), (2, f"three {passage} four"), (3, "w1 w2 w3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert {r.doc_id: r.text.split() for r in left} == {1: ["one", "two"], 2: ["three", "four"], 3: ["w1", "w2", "w3"]}

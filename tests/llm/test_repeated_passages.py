@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 
 import numpy as np
@@ -52,6 +53,40 @@ def test_equals_looking_up_every_window(spark, texts, limits):
     assert [got[i] for i in range(len(texts))] == brute_force(texts)
 
 
+def repeated_runs(texts, words):
+    """For each text, the bytes in a run of `words` words that also starts elsewhere."""
+    found = [[m.span() for m in re.finditer(rb"[^\x20\x09-\x0D]+", (t or "").encode())] for t in texts]
+    named = [[(t or "").encode()[a:b] for a, b in spans] for t, spans in zip(texts, found)]
+    seen = Counter(tuple(n[i : i + words]) for n in named for i in range(len(n) - words + 1))
+    out = []
+    for names, spans in zip(named, found):
+        starts = [i for i in range(len(names) - words + 1) if seen[tuple(names[i : i + words])] > 1]
+        out.append({b for i in starts for b in range(spans[i][0], spans[i + words - 1][1])})
+    return out
+
+
+@pytest.mark.parametrize("limits", [{}, {"shard_rows": 20, "most_rows": 5}])
+def test_words_in_a_row_are_a_passage_too(spark, limits):
+    # Made up for the test: passages of 49 to 60 short words, all under 400 bytes, between other words.
+    random = np.random.default_rng(5)
+
+    def prose(count):
+        return [f"{'Éa'[random.integers(2)]}{random.integers(10**3)}" for _ in range(count)]
+
+    quotes = [prose(n) for n in (49, 50, 51, 52, 60)]
+    texts = ["la " * 130, None, " ".join(prose(51))]
+    for i in range(50):
+        joined = [*prose(random.integers(0, 40)), *quotes[i % 5], *prose(random.integers(0, 40))]
+        texts.append((" ", "\n ")[i % 2].join(joined))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in rp.without_repeats(docs, words=51, **limits).collect()}
+    gone = repeated_runs(texts, 51)
+    assert sum(map(bool, gone)) == 31
+    assert not any(removed for removed, _, _ in brute_force(texts))
+    for i, text in enumerate(texts):
+        assert got[i] == bytes(b for at, b in enumerate((text or "").encode()) if at not in gone[i])
+
+
 def test_repeated_ids_and_empty_table(spark):
     schema = "doc_id long, text string"
     text = "".join(chr(97 + i * i % 23) + str(i) for i in range(300))
