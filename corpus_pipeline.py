@@ -30,8 +30,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest doc_id."""
-    copies = near_copies.near_copies(docs).where("NOT kept").select("doc_id").distinct()
+    """One document of each group that is 80 % alike or more: the one with the smallest doc_id."""
+    copies = near_copies.near_copies(docs, percent=80).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

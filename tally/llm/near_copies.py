@@ -21,6 +21,7 @@ A link at the threshold escapes steps 2 and 3 with a chance below one in a hundr
 from __future__ import annotations
 
 from hashlib import blake2b
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ from tally.llm.common import saved, shingles_of, with_columns
 from tally.sources.tables import load_table
 
 FEW, K = 16, 256
-#: Of FEW values, those that linked documents share at least.
-SHARED = 4
+#: The chance at which a link at the threshold may escape the comparison of FEW values.
+ESCAPE = 1e-8
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -144,12 +145,25 @@ def links_in(families: DataFrame, sets: DataFrame, percent: int, rows: int, size
     return dealt.groupBy("root", "x", "y").applyInArrow(compare, "a long, b long")
 
 
-def likely(classes: DataFrame) -> DataFrame:
+def shared_values(percent: int) -> int:
+    """Of FEW values, those that documents linked at `percent` share at least, but for a chance of ESCAPE."""
+    share, fewer = percent / 100, 0.0
+    for count in range(FEW):
+        fewer += comb(FEW, count) * share**count * (1 - share) ** (FEW - count)
+        if fewer >= ESCAPE:
+            return count
+    return FEW
+
+
+def likely(classes: DataFrame, percent: int) -> DataFrame:
     """Ids of the classes that share enough of their 16 smallest values to have a near copy."""
+    needed = shared_values(percent)
+    if not needed:
+        return classes.select("id")
     lists = classes.select("id", "n", F.explode("low").alias("value"))
     shared = lists.groupBy("value").agg(F.count("*").alias("many")).where("many > 1").select("value")
     found = lists.join(shared, "value").groupBy("id", "n").count()
-    return found.where(F.col("count") >= F.least(F.lit(SHARED), "n")).select("id")
+    return found.where(F.col("count") >= F.least(F.lit(needed), "n")).select("id")
 
 
 def short_lists(sets: DataFrame, percent: int) -> DataFrame:
@@ -203,7 +217,7 @@ def near_copies(
         .groupBy("class")
         .agg(F.min("doc_id").alias("id"), F.first("n").alias("n"), F.first("low").alias("low"))
     )
-    chosen = likely(classes)
+    chosen = likely(classes, percent)
     texts = docs.withColumnRenamed("doc_id", "id").join(chosen, "id")
     fields = [T.StructField("shingles", T.BinaryType()), T.StructField("sketch", values)]
     sets = with_columns(texts, fields, full).drop("text")

@@ -31,3 +31,12 @@ def test_passages_of_over_50_words_go(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     left = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
     assert {r.doc_id: r.text.split() for r in left} == {1: ["one", "two"], 2: ["three", "four"], 3: ["w1", "w2", "w3"]}
+
+
+def test_texts_80_percent_alike_are_near_copies(spark):
+    # Made up for the test. Of their runs of five words, the first text shares 86 of 104 with the
+    # second (83 %) and 77 of 113 with the third (68 %).
+    words = [f"w{i}" for i in range(99)]
+    texts = [words, [*words[:90], *"abcdefghi"], [*words[:81], *"jklmnopqrstuvwxyz!"]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}

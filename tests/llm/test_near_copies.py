@@ -1,3 +1,4 @@
+import math
 import re
 from collections import Counter
 
@@ -7,7 +8,7 @@ import pytest
 from tally.llm import near_copies
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     """component_id by comparing all pairs of shingle sets, written out as words."""
     sets = []
     for doc_id, text in rows:
@@ -21,7 +22,7 @@ def brute_force(rows):
         for i, a in enumerate(sets):
             for j in range(i):
                 b = sets[j]
-                if a and b and component[i] != component[j] and 100 * len(a & b) >= 85 * len(a | b):
+                if a and b and component[i] != component[j] and 100 * len(a & b) >= percent * len(a | b):
                     component[i] = component[j] = min(component[i], component[j])
                     changed = True
     return sorted((i, len(s), c, i == c) for i, s, c in zip(ids, sets, component))
@@ -52,6 +53,20 @@ def test_equals_comparing_all_pairs(spark, texts, family_rows):
     assert max(Counter(r[2] for r in got).values()) > 5
 
 
+def test_a_lower_threshold_links_more(spark, texts):
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(map(tuple, near_copies.near_copies(docs, percent=80).collect()))
+    assert got == brute_force(rows, 80) != brute_force(rows)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_few_values_rarely_lose_a_link(percent):
+    needed = near_copies.shared_values(percent)
+    chances = [math.comb(16, k) * (percent / 100) ** k * (1 - percent / 100) ** (16 - k) for k in range(17)]
+    assert sum(chances[:needed]) < 1e-8 <= sum(chances[: needed + 1])
+
+
 def test_odd_ids_and_empty_table(spark):
     schema = "doc_id long, text string"
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "a b"), (3, None)]
