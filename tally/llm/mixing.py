@@ -1,8 +1,8 @@
 """Mixing sources to target weights, in words, over equally mixed output shards.
 
 A source larger than its target gives some of its documents, a smaller one is passed
-over several times. Each pass takes documents in a seeded random order, and the last
-ends inside a document, so that a source gives its target to the word.
+over several times. Each pass takes documents in a seeded random order. Documents are taken
+whole: the last pass ends before or after the one that reaches the target, whichever is nearer.
 
 Output shards get exact quotas of each source's blocks from a splitting tree: a node's
 block places are put in random order and cut in half, which makes the sources' counts
@@ -34,7 +34,7 @@ def word_count(text: str) -> Column:
 
 
 def place(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id")), 64 - KEY_BITS)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text")), 64 - KEY_BITS)
 
 
 def targets(sizes: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
@@ -77,7 +77,7 @@ def same(left: DataFrame, right: DataFrame, columns: tuple[str, ...], how: str =
 
 
 def cuts(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """`plan` with the place at which the last pass ends: cut, left (words to take there), tied.
+    """`plan` with the place at which the last pass ends: cut, left (words wanted there), tied (words there).
 
     The place is found by its bits, 12 at a time: words are summed by those bits, and the
     running sum tells which value holds the last word. So no step orders more than 4096 rows
@@ -122,9 +122,9 @@ def mix(
     """`docs` with what the mix takes of each document.
 
     size is the text's words, source_size and target are its source's, taken is the words
-    taken, repeats counted, and parts lists each time the document is taken: pass, words,
+    taken, repeats counted: a multiple of size. parts lists each time the document is taken: pass, words,
     shard (2 ** levels of them) and order within the shard. NULL texts have no words; NULL
-    is a source of its own. Rows that share a doc_id share its place in the order. Columns
+    is a source of its own. Rows that share doc_id and text are taken together. Columns
     of `docs` named like a result are replaced.
     """
     docs = docs.drop(*RESULTS)
@@ -164,16 +164,13 @@ def mix(
         key.alias("key"),
         word_count("text").alias("size"),
     ).withColumn("block", block)
-    in_last = (
-        F.when(F.col("key") < F.col("cut"), F.col("size"))
-        .when(F.col("key") == F.col("cut"), F.floor(F.col("left") * F.col("size") / F.col("tied")))
-        .otherwise(0)
-    )
+    nearer_with = F.col("left") * 2 >= F.col("tied")
+    in_last = (F.col("key") < F.col("cut")) | ((F.col("key") == F.col("cut")) & nearer_with)
 
     def part(number: Column) -> Column:
         return F.struct(
             number.alias("pass"),
-            F.when(number < F.col("passes"), F.col("size")).otherwise(in_last).cast("long").alias("words"),
+            F.when((number < F.col("passes")) | in_last, F.col("size")).otherwise(0).cast("long").alias("words"),
             F.col("shards")[number].alias("shard"),
             F.xxhash64(F.lit(seed), F.col("key"), number).alias("order"),
         )
@@ -187,15 +184,8 @@ def mix(
 
 
 def mixture(mixed: DataFrame) -> DataFrame:
-    """The documents as the mix has them: a row each time one is taken, shards in random order.
-
-    A document at which a source's last pass ends is cut after the words taken.
-    """
-    taken = mixed.withColumn("part", F.explode("parts"))
-    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    start = F.array_join(F.slice(words, 1, F.col("part.words").cast("int")), "")
-    text = F.when(F.col("part.words") < F.col("size"), start).otherwise(F.col("text"))
-    shuffled = taken.withColumn("text", text).repartition("part.shard")
+    """The documents as the mix has them: a row each time one is taken, shards in random order."""
+    shuffled = mixed.withColumn("part", F.explode("parts")).repartition("part.shard")
     return shuffled.sortWithinPartitions("part.shard", "part.order").drop(*RESULTS, "part")
 
 

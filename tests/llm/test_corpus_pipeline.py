@@ -19,8 +19,12 @@ def test_every_stage_takes_effect(spark, data_root, scratch_dir):
     assert len(texts) == len(set(texts)) < len(left["quality"])
     before = {r.doc_id: r.text for r in left["near_copies"]}
     assert any(len(r.text) < len(before[r.doc_id]) for r in left["repeated_passages"] if r.text)
-    sizes = [sum(len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) for r in left[n]) for n in ("repeated_passages", "source_mixing")]
-    assert abs(sizes[0] - sizes[1]) <= 20
+    words = {n: [(r.source, len(re.findall(r"[^\x20\x09-\x0D]+", r.text or ""))) for r in left[n]] for n in ("repeated_passages", "source_mixing")}
+    sizes = [sum(size for _, size in found) for found in words.values()]
+    # Whole documents miss a source's target by half of one at most.
+    longest = {source: size for source, size in sorted(words["repeated_passages"], key=lambda w: w[1])}
+    assert abs(sizes[0] - sizes[1]) <= sum(longest.values()) / 2 + len(longest)
+    assert {r.text for r in left["source_mixing"]} <= {r.text for r in left["repeated_passages"]}
     assert sorted(r.text or "" for r in left["byte_pairs"]) == sorted(r.text or "" for r in left["source_mixing"])
 
 
