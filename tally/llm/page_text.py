@@ -120,7 +120,7 @@ def vectors(page: list[Block]) -> np.ndarray:
     for i, (row, block) in enumerate(zip(out, page)):
         row[path_places(block.path)] = 1
         words = block.text.lower().split()
-        hashed = np.bincount([crc32(w.encode()) % WORDS for w in words[:64]], minlength=WORDS)
+        hashed = np.bincount([crc32(w.encode()) % WORDS for w in words], minlength=WORDS)
         row[PATHS : PATHS + WORDS] = hashed / (2 * len(words))
         row[-3:] = np.log1p(len(block.text)) / 8, block.linked, i / len(page)
     return out
@@ -230,7 +230,7 @@ def fit(pages: DataFrame, sample: int = 400, drawn: int = 2000, steps: int = 350
     rows = rows.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
     random = np.random.default_rng(0)
     read = [found for r in rows if (found := blocks(r.html))]
-    texts = [b.text[:600] for page in read for b in page] or ["text", "some more text"]
+    texts = [b.text for page in read for b in page] or ["text", "some more text"]
     known = [(vectors(p), [region_label(b.path, any(set(MAIN) & set(c.path) for c in p)) for b in p]) for p in read if len(p) < 300]
     made = [drawn_page(random, texts) for _ in range(drawn)]
     known += [(vectors(p), labels) for p, labels in made]

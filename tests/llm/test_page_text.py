@@ -1,6 +1,7 @@
 import html
 import re
 
+import numpy as np
 import pytest
 
 from tally.llm import page_text
@@ -49,3 +50,11 @@ def test_empty_table(spark, model):
     empty = spark.createDataFrame([], "page_id long, html string")
     assert page_text.main_text(empty, model).collect() == []
     assert page_text.fit(empty, drawn=50, steps=2)
+
+
+def test_every_word_of_a_block_counts():
+    # Made up for the test: a block of 640 words, the later ones unlike the first 64.
+    text = " ".join(["first"] * 64 + ["later"] * 576)
+    long, first, later = page_text.vectors([page_text.Block(("p",), t, 0.0) for t in (text, "first", "later")])
+    words = slice(page_text.PATHS, page_text.PATHS + page_text.WORDS)
+    np.testing.assert_allclose(long[words], 0.1 * first[words] + 0.9 * later[words], rtol=1e-5)
