@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.session import work_dir
+from tally.session import run_dir, work_dir
 
 #: Words are runs of anything but space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,6 +24,16 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written as a Parquet table under the shared checkpoint folder and read back.
+
+    As durable as `saved`, and several times smaller for large tables.
+    """
+    folder = run_dir(df.sparkSession, "corpus-step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def blocks(batches: Iterator[pa.RecordBatch], size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """The rows of `batches` in blocks of about `size` bytes, so that a task holds few texts at once."""
     for batch in batches:

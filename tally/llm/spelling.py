@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tally.llm.common import blocks, mixed, saved
+from tally.llm.common import blocks, mixed, stored
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
 _RUN = re.compile(LETTERS + "+")
@@ -98,7 +98,7 @@ def trie_paths(words: DataFrame) -> DataFrame:
     (depth, node, letter).
     """
     both = words.select("word", "n", F.explode(F.array(F.lit(False), F.lit(True))).alias("backward"))
-    both = saved(both.select(
+    both = stored(both.select(
         F.monotonically_increasing_id().alias("id"),
         "backward",
         F.when(F.col("backward"), F.reverse("word")).otherwise(F.col("word")).alias("path"),
@@ -128,7 +128,7 @@ def near_words(words: DataFrame) -> DataFrame:
 
     One letter is inserted, deleted or replaced. Each word of `words` comes once in it.
     """
-    paths = saved(trie_paths(words))
+    paths = stored(trie_paths(words))
     stop = F.posexplode("stops").alias("i", "stop")
     after = F.get("stops", F.col("i") + 1)
     walked = paths.select("*", stop).withColumn("after", after)
@@ -143,7 +143,9 @@ def near_words(words: DataFrame) -> DataFrame:
     ).distinct()
     # The letters that leave a node, known one edge before it, spare states that would end there.
     onward = edges.groupBy(F.col("node").alias("child")).agg(F.collect_set("letter").alias("onward"))
-    edges = saved(edges.join(onward, "child", "left"))
+    # Edges to a last word have no child; they join by a key of their own, each to nothing.
+    key = F.coalesce("child", F.xxhash64("leaf"))
+    edges = stored(edges.join(onward.withColumnRenamed("child", "_child"), key == F.col("_child"), "left").drop("_child"))
     # `longer` is 1 where the edit inserted a letter, so that the other word is longer by one.
     unedited = walked.where(F.col("stop.depth") >= F.floor(F.length("path") / 2)).select(
         "backward", "path", "n",
@@ -159,7 +161,7 @@ def near_words(words: DataFrame) -> DataFrame:
     )
     found = []
     while True:
-        moved = saved(moved.where(still_near()).select(
+        moved = stored(moved.where(still_near()).select(
             "backward", "path", "n", "longer", "leaf", "leaf_n",
             F.col("child").alias("node"), (F.col("matched") + F.col("letters")).alias("matched"),
         ))
@@ -198,12 +200,12 @@ def roots(forms: DataFrame) -> DataFrame:
 
     Each step doubles the distance looked ahead, so chains of any length take few steps.
     """
-    ahead = saved(forms.select("word", F.col("form").alias("root")))
+    ahead = stored(forms.select("word", F.col("form").alias("root")))
     while True:
         onward = ahead.select(F.col("word").alias("root"), F.col("root").alias("further"))
         if ahead.join(onward, "root", "left_semi").isEmpty():
             return ahead
-        ahead = saved(
+        ahead = stored(
             ahead.join(onward, "root", "left").select("word", F.coalesce("further", "root").alias("root"))
         )
 
@@ -216,10 +218,10 @@ def spelling_variants(words: DataFrame, times: float = 2) -> DataFrame:
     follows forms to the last one, and is the word itself without a form. n_near counts the
     near words. An empty table gives an empty result.
     """
-    words = saved(words.select("word", "n"))
+    words = stored(words.select("word", "n"))
     best = F.min_by(F.struct("near", "near_n"), F.struct(-F.col("near_n"), F.col("near")))
     near = near_words(words).groupBy("word", "n").agg(F.count("*").alias("n_near"), best.alias("best"))
-    near = saved(near.select(
+    near = stored(near.select(
         "word", "n_near", F.when(F.col("best.near_n") >= times * F.col("n"), F.col("best")).alias("form")
     ))
     forms = near.where("form IS NOT NULL").select("word", F.col("form.near").alias("form"))
