@@ -8,6 +8,11 @@ they are written (an `Observation`), not by a second pass.
 
 Renames go through the Hadoop FileSystem of the path, so they are cheap on
 HDFS and local disks; on object stores a rename is a copy and is not atomic.
+
+Two tables that belong together, such as the good and the bad records of one
+load, are published as a pair. Both are written first; one rename then marks
+them as complete, and from there on a stopped publish is finished by the next
+run instead of undone. So a good table never stays beside an older bad one.
 """
 
 from __future__ import annotations
@@ -121,42 +126,113 @@ def publish_parquet(
     return PublishResult(path, archived, dict(obs.get))
 
 
-def publish_split(
-    df: DataFrame,
-    flag: str,
-    flagged_path: str,
-    unflagged_path: str,
-    counts: dict[str, Column] | None = None,
-) -> tuple[PublishResult, PublishResult]:
-    """Writes the rows where `flag` is true and false as two tables, in one pass.
+@dataclass(frozen=True)
+class StagedPair:
+    """Two tables written beside their targets, not yet visible to readers."""
+
+    folder: str
+    counts: dict
 
-    The rows are written once into a staging folder partitioned by the flag;
-    each partition folder then becomes its table (an empty table when a side
-    has no rows). The flag column itself is not stored.
+    def side(self, flagged: bool) -> str:
+        return f"{self.folder}/{SIDE}={str(flagged).lower()}"
+
+
+# Folder names inside a staged pair, and the suffix of a complete pair that is being switched in.
+SIDE, SWITCHING = "_flagged", "._switching"
+
+
+def stage_pair(
+    df: DataFrame, flag: str, unflagged_path: str, counts: dict[str, Column] | None = None
+) -> StagedPair:
+    """Writes the rows where `flag` is true and false as two tables beside unflagged_path, in one pass.
+
+    A side without rows becomes an empty table. The flag column itself is not stored.
     """
     spark = df.sparkSession
     observed = counts or {"rows": F.count(F.lit(1))}
     obs = Observation(f"split-{uuid.uuid4().hex[:8]}")
     staged = staging_path(unflagged_path)
-    part = "_flagged"
-    data_cols = [c for c in df.columns if c != flag]
+    data_cols = [F.col(f"`{c}`") for c in df.columns if c != flag]
     try:
         (
             df.observe(obs, *[expr.alias(name) for name, expr in observed.items()])
-            .withColumn(part, F.col(flag).cast("boolean"))
-            .select(*data_cols, part)
-            .write.partitionBy(part)
+            .select(*data_cols, F.col(flag).cast("boolean").alias(SIDE))
+            .write.partitionBy(SIDE)
             .parquet(staged)
         )
+        pair = StagedPair(staged, dict(obs.get))
+        for flagged in (True, False):
+            if not path_exists(spark, pair.side(flagged)):
+                spark.createDataFrame([], df.select(*data_cols).schema).write.parquet(pair.side(flagged))
     except Exception:
         _delete_own(spark, staged)
         raise
-    schema = df.select(*data_cols).schema
+    return pair
+
+
+def discard_pair(spark: SparkSession, pair: StagedPair) -> None:
+    """Drops a pair staged in this run; the tables in place stay as they are."""
+    _delete_own(spark, pair.folder)
+
+
+def complete_pair(spark: SparkSession, pair: StagedPair, unflagged_path: str) -> StagedPair:
+    """Marks a staged pair as complete, by one rename. From here on its publish is finished, not undone."""
+    switching = f"{unflagged_path.rstrip('/')}{SWITCHING}"
+    _rename(spark, pair.folder, switching)
+    return StagedPair(switching, pair.counts)
+
+
+def _switch_in(
+    spark: SparkSession, pair: StagedPair, flagged_path: str | None, unflagged_path: str
+) -> list[PublishResult]:
+    """Puts the tables of a complete pair in place that aren't there yet."""
     results = []
-    for value, target in (("true", flagged_path), ("false", unflagged_path)):
-        side = f"{staged}/{part}={value}"
-        if not path_exists(spark, side):
-            spark.createDataFrame([], schema).write.parquet(side)
-        results.append(PublishResult(target, install(spark, side, target), dict(obs.get)))
-    _delete_own(spark, staged)
-    return results[0], results[1]
+    for flagged, path in ((True, flagged_path), (False, unflagged_path)):
+        if path is not None and path_exists(spark, pair.side(flagged)):
+            results.append(PublishResult(path, install(spark, pair.side(flagged), path), pair.counts))
+    return results
+
+
+def recover_pair(spark: SparkSession, flagged_path: str | None, unflagged_path: str) -> bool:
+    """Leaves both tables from the same publish after one that was stopped; True if it finished that one.
+
+    A publish whose tables were both complete is finished. One stopped earlier had changed
+    nothing: what it wrote stays beside the tables, where no reader looks. Without a stopped
+    publish this does nothing, so it can run any number of times.
+    """
+    pair = StagedPair(f"{unflagged_path.rstrip('/')}{SWITCHING}", {})
+    if not path_exists(spark, pair.folder):
+        return False
+    _switch_in(spark, pair, flagged_path, unflagged_path)
+    _rename(spark, pair.folder, staging_path(unflagged_path))
+    return True
+
+
+def publish_pair(
+    spark: SparkSession, pair: StagedPair, flagged_path: str | None, unflagged_path: str
+) -> tuple[PublishResult | None, PublishResult]:
+    """Archives the tables in place and puts a staged pair there; with no flagged_path, one side of it.
+
+    Call `recover_pair` before staging: while a stopped publish waits to be finished, this fails.
+    """
+    complete = complete_pair(spark, pair, unflagged_path)
+    results = _switch_in(spark, complete, flagged_path, unflagged_path)
+    _delete_own(spark, complete.folder)
+    return (results[0] if flagged_path is not None else None), results[-1]
+
+
+def publish_split(
+    df: DataFrame,
+    flag: str,
+    flagged_path: str,
+    unflagged_path: str,
+    counts: dict[str, Column] | None = None,
+) -> tuple[PublishResult, PublishResult]:
+    """Publishes the rows where `flag` is true and false as two tables that belong together.
+
+    The rows are written once. If an earlier publish to these paths was stopped, it is
+    finished or undone first; if this one is, the next run does the same.
+    """
+    recover_pair(df.sparkSession, flagged_path, unflagged_path)
+    pair = stage_pair(df, flag, unflagged_path, counts)
+    return publish_pair(df.sparkSession, pair, flagged_path, unflagged_path)
