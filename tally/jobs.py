@@ -3,8 +3,10 @@
 * `quarantine_ingest`: parse delivered files against a declared layout and
   publish the well-formed and malformed records as two Parquet tables in one
   pass, archiving earlier versions and reporting loaded, good and bad counts.
-* `report_suite`: the enrolment report job: one load feeding the sixteen
+* `strict_load`: publish delivered files as one table, or nothing at all if a record is malformed.
+* `strict_report_suite`: the enrolment report job: one strict load feeding the sixteen
   reports in five groups, with two CSV exports.
+* `ingest_declared`: load every dataset that has a descriptor, as its descriptor says.
 
 Everything upstream of a job is lazy; a job is where Spark runs.
 """
@@ -12,16 +14,28 @@ Everything upstream of a job is lazy; a job is where Spark runs.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.plans import enrolment_reports as reports
+from tally.plans.shared_totals import SUITE_GROUPINGS, suite_reports, totals_by
 from tally.sinks.csv_export import export_csv
-from tally.sinks.parquet import PublishResult, publish_parquet, publish_split
-from tally.sources.layouts import Layout, parse_lines
+from tally.sinks.parquet import (
+    PublishResult,
+    discard_pair,
+    publish_pair,
+    publish_parquet,
+    publish_split,
+    recover_pair,
+    stage_pair,
+)
+from tally.sources.files import any_file, read_declared
+from tally.sources.layouts import ENROLMENT_FEED, Layout, parse_lines
 from tally.sources.records import CORRUPT_COLUMN, DEFAULT_BLOCK_LINES
+from tally.sources.specs import DatasetSpec, load_spec, validate_specs
 
 log = logging.getLogger(__name__)
 
@@ -64,6 +78,33 @@ def quarantine_ingest(
     return report
 
 
+class MalformedRecord(ValueError):
+    """A strict load met a record that doesn't fit its layout."""
+
+
+def strict_load(lines: DataFrame, layout: Layout, path: str, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
+    """Publishes the records of delivered lines as the table at path, if all are well-formed.
+
+    One malformed record raises MalformedRecord, naming the first by file and line, and leaves
+    an earlier table in place.
+    """
+    spark = lines.sparkSession
+    parsed = parse_lines(lines, layout, block_lines)
+    flagged = parsed.withColumn("_bad", F.col(CORRUPT_COLUMN).isNotNull())
+    first_bad = F.min(F.when(F.col("_bad"), F.struct("file_name", "line_no", CORRUPT_COLUMN)))
+    recover_pair(spark, None, path)
+    columns = [F.col(f"`{c}`") for c in layout.columns]
+    pair = stage_pair(
+        flagged.select(*columns, "_bad", "file_name", "line_no", CORRUPT_COLUMN), "_bad", path,
+        {"first_bad": first_bad},
+    )
+    if bad := pair.counts["first_bad"]:
+        discard_pair(spark, pair)
+        raise MalformedRecord(f"{bad['file_name']}, line {bad['line_no']}: {bad[CORRUPT_COLUMN]}")
+    publish_pair(spark, pair, None, path)
+    return spark.read.parquet(path).select(*columns)
+
+
 # The sixteen reports in their five groups, as the report job runs them.
 REPORT_GROUPS = (
     ("row_count", "top_rows_per_agency_text"),
@@ -74,35 +115,81 @@ REPORT_GROUPS = (
     ("top_states_by_male_share", "drilldown_female_generated", "acceptance_rate"),
 )
 
+# Reports that are also exported as one headerless CSV file, with the order of its rows.
+EXPORTS = {"top_rows_per_agency_text": ("private_agency", "rownum"), "rows_per_registrar": ("registrar",)}
+
 
 def report_suite(enrolments: DataFrame, output_dir: str) -> DataFrame:
-    """Runs the sixteen reports in order and exports two of them as headerless CSV.
-
-    The tally table is not cached: it is columnar, so each report's scan
-    reads only the columns that report uses, which beats re-reading a
-    full-width cache, and nothing is lost with an executor. The reports are
-    computed in group order and the first failure stops the run. All report
-    rows are published as one Parquet table of (report, group_no, row), each
-    row as JSON, and that table is returned.
+    """Runs the sixteen reports, group after group, and exports two of them as headerless CSV.
+
+    The table is read three times: for the totals that fourteen reports share, for the top rows
+    and for the column profile. Each group is published as a table of (report, group_no, row),
+    each row as JSON, before the next one starts, so a failure leaves the later groups unrun. All
+    groups' rows are returned.
     """
     spark = enrolments.sparkSession
-    export_csv(reports.top_rows_per_agency_text(enrolments),
-               f"{output_dir}/top_rows_per_agency_text", sort_by=("private_agency", "rownum"))
-    export_csv(reports.rows_per_registrar(enrolments),
-               f"{output_dir}/rows_per_registrar", sort_by=("registrar",))
-    outputs = []
+    totals_path = f"{output_dir}/shared_totals"
+    publish_parquet(totals_by(enrolments, SUITE_GROUPINGS), totals_path)
+    results = suite_reports(spark.read.parquet(totals_path))
+    paths = []
     for group_no, names in enumerate(REPORT_GROUPS, start=1):
+        outputs = []
         for name in names:
-            result = getattr(reports, name)(enrolments)
-            outputs.append(
-                result.select(
-                    F.lit(name).alias("report"),
-                    F.lit(group_no).alias("group_no"),
-                    F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row"),
-                )
-            )
-    suite = outputs[0]
-    for part in outputs[1:]:
-        suite = suite.unionByName(part)
-    publish_parquet(suite, f"{output_dir}/reports")
-    return spark.read.parquet(f"{output_dir}/reports")
+            result = results[name] if name in results else getattr(reports, name)(enrolments)
+            if name in EXPORTS:
+                result = result.persist()
+                export_csv(result, f"{output_dir}/{name}", sort_by=EXPORTS[name])
+            row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in result.columns])).alias("row")
+            outputs.append(result.select(F.lit(name).alias("report"), F.lit(group_no).alias("group_no"), row))
+        paths.append(publish_parquet(reduce(DataFrame.unionByName, outputs), f"{output_dir}/group_{group_no}").path)
+    return spark.read.parquet(*paths)
+
+
+def strict_report_suite(lines: DataFrame, output_dir: str) -> DataFrame:
+    """The report job: a strict load of the delivered tally lines, then `report_suite` over it.
+
+    A malformed line raises MalformedRecord before any report is computed or published.
+    """
+    return report_suite(strict_load(lines, ENROLMENT_FEED, f"{output_dir}/tallies"), output_dir)
+
+
+def ingest_declared(spark: SparkSession, specs: DataFrame, root: str, output_root: str) -> DataFrame:
+    """Loads every declared dataset by its descriptor and publishes its good and bad records.
+
+    The descriptor names the files (under root), how to read them and where the tables go (under
+    output_root); without bad_path no bad table is kept. One row per descriptor: dataset, outcome and
+    the records loaded, good and bad. outcome is "invalid" (a descriptor that
+    `validate_specs` objects to), "no_files", "aborted" (FAILFAST met a malformed record;
+    earlier tables stay) or "published". DROPMALFORMED doesn't count what it drops.
+    """
+    rows = []
+    for dataset, valid in validate_specs(specs).select("dataset", "valid").collect():
+        spec = load_spec(specs, dataset) if valid else None
+        if spec is None:
+            rows.append((dataset, "invalid", None, None))
+        elif not any_file(spark, f"{root.rstrip('/')}/{spec.file_glob}"):
+            rows.append((dataset, "no_files", None, None))
+        else:
+            rows.append((dataset, *_ingest_spec(spark, spec, root, output_root)))
+    schema = "dataset string, outcome string, n_good bigint, n_bad bigint"
+    loaded = (F.col("n_good") + F.col("n_bad")).alias("n_loaded")
+    return spark.createDataFrame(rows, schema).select("dataset", "outcome", loaded, "n_good", "n_bad")
+
+
+def _ingest_spec(spark: SparkSession, spec: DatasetSpec, root: str, output_root: str) -> tuple:
+    """Outcome, good and bad records of one valid descriptor that has files."""
+    good_path = f"{output_root}/{spec.good_path}"
+    bad_path = f"{output_root}/{spec.bad_path}" if spec.bad_path is not None else None
+    strict = spec.mode.upper() == "FAILFAST"
+    # A strict load is read permissively and judged before anything is published.
+    records = read_declared(spark, replace(spec, mode="PERMISSIVE") if strict else spec, root)
+    bad = F.col(CORRUPT_COLUMN).isNotNull()
+    counts = {"good": F.count_if(~F.col("_bad")), "bad": F.count_if(F.col("_bad"))}
+    recover_pair(spark, bad_path, good_path)
+    pair = stage_pair(records.withColumn("_bad", bad), "_bad", good_path, counts)
+    log.info("%s good=%d bad=%d", spec.dataset, pair.counts["good"], pair.counts["bad"])
+    if strict and pair.counts["bad"]:
+        discard_pair(spark, pair)
+        return "aborted", None, None
+    publish_pair(spark, pair, bad_path, good_path)
+    return "published", pair.counts["good"], pair.counts["bad"]

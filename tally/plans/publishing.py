@@ -1,4 +1,4 @@
-"""Runs that publish tables: typed and de-duplicated tally tables, the report job, republishing.
+"""Runs that publish tables: typed and de-duplicated tally tables, republishing.
 
 Each runner writes under a fresh folder of the session's work folder
 (`tally.session.run_dir`) and returns the published table read back, so the
@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.jobs import quarantine_ingest, report_suite
+from tally.jobs import quarantine_ingest
 from tally.plans.enrolment_quality import deduplicated_enrolments, typed_enrolments
 from tally.session import run_dir
 from tally.sinks.parquet import publish_parquet
@@ -35,11 +35,6 @@ def deduplicated_enrolments_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def enrolment_report_suite_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole report job over the tally table; returns every report row as JSON."""
-    return report_suite(load_enrolments(spark, base_dir), run_dir(spark, "report_suite"))
-
-
 def archived_republish(feeds: list[tuple[DataFrame, Layout]], output_dir: str) -> DataFrame:
     """Publish each feed twice into the same folders: the rerun archives the first run.
 

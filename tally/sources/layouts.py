@@ -10,7 +10,7 @@ per record with the declared columns, the record's field count and the
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +58,11 @@ class Layout:
     header: bool = False
     multi_line: bool = False
     types: Mapping[str, str] = field(default_factory=dict)
+    # Whether a carriage return at the end of a single-line record belongs to its line break.
+    crlf: bool = False
 
     def typed(self, types: Mapping[str, str]) -> "Layout":
-        return Layout(self.dataset, self.columns, self.text_col, self.delimiter, self.quote,
-                      self.header, self.multi_line, dict(types))
+        return replace(self, types=dict(types))
 
 
 ENROLMENT_FEED = Layout("enrolment_feed", ENROLMENT_COLUMNS, text_col="line")
@@ -104,7 +105,9 @@ def records_of(lines: DataFrame, layout: Layout, block_lines: int = DEFAULT_BLOC
             block_lines=block_lines,
         )
     else:
-        recs = single_line_records(lines, text_col=layout.text_col).withColumn("n_lines", F.lit(1))
+        recs = single_line_records(lines, text_col=layout.text_col, crlf=layout.crlf).withColumn(
+            "n_lines", F.lit(1)
+        )
     if layout.header:
         return mark_first_record(recs, first_record_lines(lines, layout.text_col))
     return recs.withColumn("is_header", F.lit(False))

@@ -73,13 +73,19 @@ def _without_cr(text: Column) -> Column:
 
 
 def single_line_records(
-    lines: DataFrame, text_col: str = "line", file_col: str = "file_name", line_col: str = "line_no"
+    lines: DataFrame,
+    text_col: str = "line",
+    file_col: str = "file_name",
+    line_col: str = "line_no",
+    crlf: bool = False,
 ) -> DataFrame:
-    """Each non-empty line is a record: (file, line, record); empty lines are skipped."""
-    return lines.where(F.col(text_col) != "").select(
-        F.col(file_col).alias("file_name"),
-        F.col(line_col).alias("line_no"),
-        F.col(text_col).alias("record"),
+    """Each non-empty line is a record: (file, line, record); empty lines are skipped.
+
+    With crlf, a carriage return at the end of a line is part of its line break.
+    """
+    record = _without_cr(F.col(text_col)) if crlf else F.col(text_col)
+    return lines.where(record != "").select(
+        F.col(file_col).alias("file_name"), F.col(line_col).alias("line_no"), record.alias("record")
     )
 
 
