@@ -76,6 +76,35 @@ def survey_yearly_change(survey_lines: DataFrame) -> DataFrame:
     )
 
 
+def survey_revisions(survey_lines: DataFrame) -> DataFrame:
+    """Each value a figure has had, with the time from which and until which it stood.
+
+    A file gives a figure the value of its last record of it. Files follow each other by arrival,
+    then name; those that repeat the standing value belong to its revision. valid_to is NULL for
+    the value that stands now.
+    """
+    arrivals = survey_lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    records = parse_lines(survey_lines, SURVEY).where(F.col(CORRUPT_COLUMN).isNull())
+    given = records.groupBy(*FIGURE, "file_name").agg(F.max_by("Value", "line_no").alias("Value"))
+    figure = Window.partitionBy(*FIGURE)
+    by_arrival = figure.orderBy("received_at", "file_name")
+    changed = F.row_number().over(by_arrival) == 1
+    changed = changed | ~F.col("Value").eqNullSafe(F.lag("Value").over(by_arrival))
+    revisions = (
+        given.join(arrivals, "file_name")
+        .withColumn("changed", changed.cast("int"))
+        .withColumn("revision", F.sum("changed").over(by_arrival).cast("int"))
+        .groupBy(*FIGURE, "revision", "Value")
+        .agg(F.min("received_at").alias("valid_from"), F.count(F.lit(1)).alias("n_files"))
+    )
+    valid_to = F.lead("valid_from").over(figure.orderBy("revision"))
+    return revisions.select(*FIGURE, "revision", "Value", "valid_from", valid_to.alias("valid_to"), "n_files")
+
+
+def survey_revisions_at(spark: SparkSession, base_dir: str) -> DataFrame:
+    return survey_revisions(load_table(spark, base_dir, SURVEY_LINES))
+
+
 def survey_current_values_at(spark: SparkSession, base_dir: str) -> DataFrame:
     return survey_current_values(load_table(spark, base_dir, SURVEY_LINES))
 

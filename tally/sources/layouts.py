@@ -104,10 +104,10 @@ def records_of(lines: DataFrame, layout: Layout, block_lines: int = DEFAULT_BLOC
             lines, text_col=layout.text_col, delimiter=layout.delimiter, quote=layout.quote,
             block_lines=block_lines,
         )
-    else:
-        recs = single_line_records(lines, text_col=layout.text_col, crlf=layout.crlf).withColumn(
-            "n_lines", F.lit(1)
-        )
+        return recs.withColumn("is_header", F.col("is_first") & F.lit(layout.header)).drop("is_first")
+    recs = single_line_records(lines, text_col=layout.text_col, crlf=layout.crlf).withColumn(
+        "n_lines", F.lit(1)
+    )
     if layout.header:
         return mark_first_record(recs, first_record_lines(lines, layout.text_col))
     return recs.withColumn("is_header", F.lit(False))

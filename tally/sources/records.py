@@ -171,6 +171,7 @@ def _record_lines(lines: DataFrame) -> DataFrame:
     on (file, block); the lines are already partitioned that way, and Spark's
     adaptive execution broadcasts the summaries when their measured size is
     small.
+    `first_line`, the file's first non-empty line, comes from the same block summaries.
     Input columns: file_name, block, line_no, o_out, o_in, nonempty.
     """
     keys = ["file_name", "block"]
@@ -189,6 +190,7 @@ def _record_lines(lines: DataFrame) -> DataFrame:
         "l_",
         F.max(F.when(opens_if_out, F.col("line_no"))).alias("last_out"),
         F.max(F.when(opens_if_in, F.col("line_no"))).alias("last_in"),
+        F.min(F.when(F.col("nonempty"), F.col("line_no"))).alias("first_line"),
     )
     scanned = _prefix_states(blocks, ["file_name"], "block", "end_out", "end_in", "b_")
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(
@@ -200,6 +202,7 @@ def _record_lines(lines: DataFrame) -> DataFrame:
         F.max(
             F.when(F.col("b_before_out"), F.col("last_in")).otherwise(F.col("last_out"))
         ).over(earlier).alias("carry_start"),
+        F.min("first_line").over(Window.partitionBy("file_name")).alias("first_line"),
     )
     joined = local.join(carried, keys)
     inside = F.col("block_starts_inside")
@@ -212,6 +215,7 @@ def _record_lines(lines: DataFrame) -> DataFrame:
         F.coalesce(
             F.when(inside, F.col("ls_in")).otherwise(F.col("ls_out")), F.col("carry_start")
         ).alias("record_line"),
+        "first_line",
     )
 
 
@@ -224,9 +228,10 @@ def multi_line_records(
     quote: str = '"',
     block_lines: int = DEFAULT_BLOCK_LINES,
 ) -> DataFrame:
-    """Records whose quoted fields may span lines: (file_name, line_no, record, n_lines).
+    """Records whose quoted fields may span lines: (file_name, line_no, record, n_lines, is_first).
 
-    line_no is the record's first physical line. The record text is the file
+    is_first marks each file's first record: a file starts outside any quote, so its first
+    non-empty line always opens that record. line_no is the record's first physical line. The record text is the file
     text from its first character up to the line break that ends it; inner
     line breaks are kept as written ("\\r\\n" stays). Empty lines outside
     quotes are skipped.
@@ -256,12 +261,14 @@ def multi_line_records(
         .agg(
             F.sort_array(F.collect_list(F.struct("line_no", "raw"))).alias("parts"),
             F.count(F.lit(1)).alias("n_lines"),
+            F.bool_or(F.col("record_line") == F.col("first_line")).alias("is_first"),
         )
         .select(
             "file_name",
             F.col("record_line").alias("line_no"),
             _without_cr(F.array_join(F.col("parts.raw"), "\n")).alias("record"),
             F.col("n_lines").cast("int").alias("n_lines"),
+            "is_first",
         )
     )
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tally.plans.survey_figures import survey_current_values, survey_yearly_change
+from tally.plans.survey_figures import survey_current_values, survey_revisions, survey_yearly_change
 from tally.sources.layouts import SURVEY
 from tests.conftest import as_bag
 from tests.csv_model import model_records
@@ -67,3 +67,32 @@ def test_delivered_files(spark, data_root, folder):
         expected.append((*key, units, float(value.replace(",", "")) if number else None,
                          len(records), len({r[4] for r in records})))
     assert as_bag(survey_current_values(lines).drop("value_class").collect()) == as_bag(expected)
+
+
+def test_revisions_follow_arrivals(spark):
+    # Made-up deliveries of one figure and of another that only some files hold.
+    def record(code, value):
+        return f'2010,a,{code},n,u,V1,v,c,{value},z'
+
+    deliveries = [
+        ("b.csv", 1, [record("A", "5"), record("A", "7"), record("B", "")]),
+        ("c.csv", 1, [record("A", "7")]),
+        ("a.csv", 2, [record("B", ""), "too,few"]),
+        ("d.csv", 3, [record("A", "C"), record("B", '"1,000"')]),
+        ("e.csv", 4, [record("A", "7"), record("B", '"1,000"')]),
+    ]
+    rows = [
+        (name, i + 1, text, dt.datetime(2011, 1, day))
+        for name, day, records in deliveries
+        for i, text in enumerate(["Year,header", *records])
+    ]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, text string, received_at timestamp")
+    got = sorted(tuple(r)[1:2] + tuple(r)[3:] for r in survey_revisions(lines).collect())
+    day = [None, *[dt.datetime(2011, 1, d) for d in range(1, 5)]]
+    assert got == [
+        ("A", 1, "7", day[1], day[3], 2),
+        ("A", 2, "C", day[3], day[4], 1),
+        ("A", 3, "7", day[4], None, 1),
+        ("B", 1, None, day[1], day[3], 2),
+        ("B", 2, "1,000", day[3], None, 2),
+    ]
