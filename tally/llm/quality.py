@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.common import held_out, with_columns, words_of
+from tally.llm.common import held_out, saved, with_columns, words_of
 from tally.llm.training import Weights, fitted, sample_per_class, sigmoid
 from tally.sources.tables import load_table
 
 PASSAGE_BYTES = 512
+#: Labelled documents of each label that a model learns from at most.
+PER_LABEL = 2000
 #: Classes of bytes: each ASCII mark has its own; letters, digits and other bytes share one each.
 KINDS = np.arange(128, dtype=np.int64)
 KINDS[:32] = 0
@@ -76,7 +78,7 @@ def attended(w: Weights, x: np.ndarray, starts: np.ndarray, home: np.ndarray) ->
     return sigmoid(pooled @ w["score"] + w["score_bias"]), hidden, view, gate, weight, pooled
 
 
-def fit(docs: DataFrame, per_label: int = 2000, steps: int = 300, width: int = 24) -> Weights:
+def fit(docs: DataFrame, per_label: int = PER_LABEL, steps: int = 300, width: int = 24) -> Weights:
     """Attention weights learned from `text` and `label` (0 or 1) of at most `per_label` rows each.
 
     Rows without a label teach nothing. Without any labelled row every text scores 0.5.
@@ -140,10 +142,14 @@ def scored(docs: DataFrame, model: Weights) -> DataFrame:
 
 
 def learned_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Weights:
-    """A model of `labels.quality`, learned without the held-out fifth of the documents."""
+    """A model of `labels.quality`, learned without the held-out fifth of the documents.
+
+    The sample is drawn from the labels alone, so that texts meet a small table only.
+    """
     labels = load_table(spark, base_dir, "labels").where(~held_out())
-    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("label"))
-    return fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("label")).where("label IN (0, 1)")
+    labels = saved(sample_per_class(labels, "label", "doc_id", PER_LABEL))
+    return fit(docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
 
 
 def document_quality_at(spark: SparkSession, base_dir: str, accept: float = 0.3) -> DataFrame:

@@ -12,9 +12,16 @@ Weights = dict[str, np.ndarray]
 
 
 def sample_per_class(df: DataFrame, label: str, key: str, size: int) -> DataFrame:
-    """At most `size` rows of each label, the same ones on every run: those of least hashed key."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return df.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size).drop("_place")
+    """At most `size` rows of each label, the same ones on every run: those of least hashed key.
+
+    Rows are first sorted in 64 parts of each label, so that a common label fills no single task.
+    """
+    order = [F.xxhash64(key), F.col(key)]
+    part = F.pmod(F.xxhash64(key), F.lit(64))
+    for group in ([label, part], [label]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        df = df.withColumn("_place", place).where(F.col("_place") <= size).drop("_place")
+    return df
 
 
 def fitted(
