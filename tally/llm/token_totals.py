@@ -8,45 +8,40 @@ batch delivered again finds its name taken and changes nothing.
 
 from __future__ import annotations
 
+from array import array
+from itertools import islice
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tally.llm.byte_pairs import WORDS
+from tally.llm.byte_pairs import WORDS, tokenizer_of
 from tally.llm.common import with_columns
 from tally.sinks.parquet import make_dirs, path_exists, staging_path
 
 KEYS = ("source", "lang", "tokenizer")
 DIFFERENCES = "source string, lang string, tokenizer string, documents long, tokens long"
-REMEMBERED_WORDS = 1 << 18
 
 
 def with_token_count(docs: DataFrame, vocabulary: str, name: str = "tokens") -> DataFrame:
-    """`docs` with the number of tokens of `text`, 0 for NULL; each task counts a frequent word once."""
+    """`docs` with the number of tokens of `text`, 0 for NULL; each block of documents encodes a word once."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    known: dict[str, int] = {}
-    tokenizers: list = []
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        from tokenizers import Tokenizer
-
-        if not tokenizers:
-            tokenizers.append(Tokenizer.from_str(shared.value))
-            tokenizers[0].no_truncation()
-            tokenizers[0].no_padding()
-        counts = []
-        for text in batch["text"].to_pylist():
-            words = WORDS.findall(text or "")
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            new = list({w for w in words if w not in known})
-            encoded = tokenizers[0].encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, len(e.ids)) for w, e in zip(new, encoded))
-            counts.append(sum(map(known.__getitem__, words)))
-        return [pa.array(counts, pa.int64())]
+        tokenizer = tokenizer_of(shared.value)
+        number: dict[str, int] = {}
+        found = [
+            np.array([number.setdefault(w, len(number)) for w in WORDS.findall(text or "")], np.int32)
+            for text in batch["text"].to_pylist()
+        ]
+        counts, words = array("q"), iter(number)
+        while some := list(islice(words, 4096)):
+            counts.extend(len(e.ids) for e in tokenizer.encode_batch_fast(some, add_special_tokens=False))
+        sizes = np.array(counts, np.int64)
+        return [pa.array([int(sizes[words].sum()) for words in found], pa.int64())]
 
     return with_columns(docs, [T.StructField(name, T.LongType())], compute)
 
