@@ -284,6 +284,7 @@ def kept_text(found: DataFrame) -> DataFrame:
 
 
 def passages_removed_at(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What repeated passages take out of every document."""
+    """What repeated passages take out of every document, and the text that is left."""
     found = without_repeats(load_table(spark, base_dir, "documents").select("doc_id", "text"))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return kept_text(found).select("doc_id", "n_bytes", "n_removed", "n_spans", digest, "text")
