@@ -49,14 +49,18 @@ OTHER = (
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>"
     r"|<[!?/][^>]*>"
     r"|(?P<text>[^<]+|<)",
     re.S | re.I,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 PATHS, WORDS = 384, 32
+#: Each region's name has a place of its own among the PATHS; all other names share the rest.
+REGIONS = {name: place for place, name in enumerate([*MAIN, *OTHER])}
 FEATURES = PATHS + WORDS + 3
+#: Blocks of a page that the labeller learns from in a row.
+STRETCH = 300
 
 
 @dataclass
@@ -111,7 +115,8 @@ def blocks(page: str | None) -> list[Block]:
 
 @lru_cache(maxsize=4096)
 def path_places(path: tuple[str, ...]) -> np.ndarray:
-    return np.unique([crc32(name.encode()) % PATHS for name in path]).astype(np.int64)
+    hashed = PATHS - len(REGIONS)
+    return np.unique([REGIONS.get(n, len(REGIONS) + crc32(n.encode()) % hashed) for n in path]).astype(np.int64)
 
 
 def vectors(page: list[Block]) -> np.ndarray:
@@ -227,11 +232,19 @@ def drawn_page(random: np.random.Generator, texts: list[str]) -> tuple[list[Bloc
 def fit(pages: DataFrame, sample: int = 400, drawn: int = 2000, steps: int = 350, width: int = 16) -> Weights:
     """A block labeller, learned from `sample` pages (those of least hashed page_id) and `drawn` layouts."""
     rows = pages.select("page_id", "html").where(F.length("html") > 0)
-    rows = rows.orderBy(F.xxhash64("page_id"), "page_id").limit(sample).collect()
+    # Ids are drawn first, so that only the pages drawn leave their tasks; a repeated id gives one page.
+    ids = rows.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(sample)
+    rows = rows.join(F.broadcast(ids), "page_id").groupBy("page_id").agg(F.min("html").alias("html"))
+    rows = rows.orderBy(F.xxhash64("page_id"), "page_id").collect()
     random = np.random.default_rng(0)
     read = [found for r in rows if (found := blocks(r.html))]
     texts = [b.text for page in read for b in page] or ["text", "some more text"]
-    known = [(vectors(p), [region_label(b.path, any(set(MAIN) & set(c.path) for c in p)) for b in p]) for p in read if len(p) < 300]
+    known = []
+    for page in read:
+        has_main = any(set(MAIN) & set(b.path) for b in page)
+        seen, truth = vectors(page), [region_label(b.path, has_main) for b in page]
+        # A long page is learned in stretches, which bounds a step's time and leaves no block out.
+        known += [(seen[i : i + STRETCH], truth[i : i + STRETCH]) for i in range(0, len(page), STRETCH)]
     made = [drawn_page(random, texts) for _ in range(drawn)]
     known += [(vectors(p), labels) for p, labels in made]
     shape = {"in_ahead": (FEATURES, 4 * width), "in_back": (FEATURES, 4 * width), "ahead": (width, 4 * width), "back": (width, 4 * width), "out": (2 * width,)}

@@ -58,3 +58,28 @@ def test_every_word_of_a_block_counts():
     long, first, later = page_text.vectors([page_text.Block(("p",), t, 0.0) for t in (text, "first", "later")])
     words = slice(page_text.PATHS, page_text.PATHS + page_text.WORDS)
     np.testing.assert_allclose(long[words], 0.1 * first[words] + 0.9 * later[words], rtol=1e-5)
+
+
+def test_a_quote_inside_a_bare_value_opens_nothing():
+    # Made up for the test.
+    page = "<article><h1 class='x'>T</h1><p title=it's>One</p><p data-a=\"a>b\" b = 'c>d'>Two</p><p a=\"open>Three</p></article>"
+    assert [b.text for b in page_text.blocks(page)] == ["T", "One", "Two", "Three"]
+
+
+def test_no_region_shares_its_place_with_another_name():
+    names = [*page_text.MAIN, *page_text.OTHER]
+    places = {name: int(page_text.path_places((name,))[0]) for name in names}
+    assert len(set(places.values())) == len(names)
+    assert all(page_text.path_places((n,))[0] not in places.values() for n in ("div", "p", "wrapper", "section"))
+
+
+def test_every_other_region_is_left_out(spark, model):
+    # Layouts made up for the test, each with one region beside the article.
+    pages = [
+        (name, f'<html><body><div class="{name}"><p>Words that stand beside the text.</p></div>'
+               f"<article><h1>Title</h1><p>{'Main words here. ' * 20}</p><p>More of it.</p></article></body></html>")
+        for name in ("cookie", "notice", "sidebar", "menu", "footer", "comments", "advert", "banner")
+    ]
+    rows = page_text.main_text(spark.createDataFrame(pages, "page_id string, html string"), model).collect()
+    assert {r.page_id for r in rows if "beside" in r.text} == set()
+    assert all(r.text.startswith("Title\nMain words") and r.text.endswith("More of it.") for r in rows)
