@@ -8,7 +8,6 @@ was in training. Texts whose two nearest codewords are about equally near are fl
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ from tally.llm.training import fitted, sample_per_class, sigmoid
 from tally.sources.tables import load_table
 
 FEATURES = 2048
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -114,7 +112,7 @@ def identify(docs: DataFrame, model: LanguageModel, close: float = 0.2) -> DataF
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         known, out = shared.value, []
         for text in batch["text"].to_pylist():
-            if not text or not known.languages or not LETTER.search(text):
+            if not text or not known.languages or not any(map(str.isalpha, text)):
                 out.append((UNDETERMINED, 0.0, True))
                 continue
             shares = known.likelihoods(ngrams(text)[None])[0]
