@@ -23,14 +23,29 @@ def like_documents(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*[F.col(f"`{c}`") for c in columns])
 
 
+def apart(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage works on, and all others in `rest`, where no result can clash with them."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*others, F.lit(0).alias("")).alias("rest"))
+
+
+def together(docs: DataFrame, columns: list[str]) -> DataFrame:
+    """`columns` as they were before `apart`."""
+    inside = docs.schema["rest"].dataType.names
+    return docs.select(*[(F.col("rest")[c] if c in inside else F.col(c)).alias(c) for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that the quality model doesn't reject."""
+    """Documents that the quality model doesn't reject; a NULL text is judged as an empty one."""
     model = quality.learned_quality(spark, docs, base_dir)
-    return quality.scored(docs, model).where("score >= 0.3").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return together(quality.scored(apart(docs, "doc_id", "text"), model).where("score >= 0.3"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group that is 80 % alike or more: the one with the smallest doc_id."""
+    """One document of each group that is 80 % alike or more: the one with the smallest doc_id.
+
+    NULL and empty texts are like no other and stay.
+    """
     copies = near_copies.near_copies(docs, percent=80).where("NOT kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
@@ -38,20 +53,24 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents without passages of over 50 words, or of 400 bytes, that occur elsewhere.
 
-    Those of which nothing is left go.
+    Those of which nothing is left go. A NULL text becomes an empty one.
     """
-    found = repeated_passages.kept_text(repeated_passages.without_repeats(docs, words=51))
+    found = repeated_passages.without_repeats(apart(docs, "doc_id", "text"), words=51)
+    found = repeated_passages.kept_text(found)
     left = found.where((F.col("n_removed") == 0) | F.col("text").rlike(mixing.WORD))
-    return like_documents(left, docs.columns)
+    return like_documents(together(left, docs.columns), docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The sources at their target weights: some documents go, some come several times."""
-    return like_documents(mixing.mixture(mixing.mix(docs)), docs.columns)
+    """The sources at their target weights: some documents go, some come several times.
+
+    Texts without a word, NULL ones too, add nothing to a mix and go.
+    """
+    return together(mixing.mixture(mixing.mix(apart(docs, "doc_id", "source", "text"))), docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents with token_ids, n_tokens, and as text what the ids decode to."""
+    """Documents with token_ids, n_tokens, and as text what the ids decode to; empty for a NULL text."""
     vocabulary = byte_pairs.default_vocabulary()
     encoded = byte_pairs.encode(docs, vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
     return byte_pairs.decode(encoded.drop("text"), vocabulary)

@@ -15,6 +15,7 @@ ordered as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,8 +25,10 @@ from tally.llm.common import WORD, saved
 from tally.sources.tables import load_table
 
 #: A document's place in its source's random order is a number of KEY_BITS bits; its first
-#: BLOCK_BITS bits are the document's block.
-KEY_BITS, BLOCK_BITS = 60, 8
+#: bits are the document's block.
+KEY_BITS = 60
+#: Words that an output shard holds at most, about, once there are more than 16 shards.
+SHARD_WORDS = 500_000_000
 RESULTS = ("size", "source_size", "target", "taken", "parts")
 
 
@@ -116,18 +119,22 @@ def mix(
     docs: DataFrame,
     weights: tuple[float, ...] = (1, 2, 3),
     most: float = 3,
-    levels: int = 4,
+    shard_words: int = SHARD_WORDS,
     seed: int = 0,
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """`docs` with what the mix takes of each document.
 
     size is the text's words, source_size and target are its source's, taken is the words
     taken, repeats counted: a multiple of size. parts lists each time the document is taken: pass, words,
-    shard (2 ** levels of them) and order within the shard. NULL texts have no words; NULL
+    shard and order within the shard. There are 16 shards, or the power of 2 that
+    leaves them `shard_words` words or fewer. Only the columns in `keep` come along, by default all:
+    a mix that needs no texts moves none. NULL texts have no words; NULL
     is a source of its own. Rows that share doc_id and text are taken together. Columns
     of `docs` named like a result are replaced.
     """
     docs = docs.drop(*RESULTS)
+    keep = docs.columns if keep is None else keep
     key = place(seed)
     sized = saved(docs.select("source", key.alias("key"), word_count("text").alias("size")))
     plan = targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
@@ -137,10 +144,13 @@ def mix(
     )
     plan = saved(cuts(sized, saved(plan)))
 
-    block = F.shiftright("key", KEY_BITS - BLOCK_BITS).cast("int")
+    words = plan.agg(F.sum("source_size")).first()[0] or 0
+    levels = max(4, (-(-words // shard_words) - 1).bit_length())
+    block_bits = levels + 4
+    block = F.shiftright("key", KEY_BITS - block_bits).cast("int")
     blocks = sized.groupBy("source", block.alias("block")).agg(F.sum("size").alias("block_size"))
     blocks = same(blocks, plan, ("source",))
-    last = F.shiftright("cut", KEY_BITS - BLOCK_BITS)
+    last = F.shiftright("cut", KEY_BITS - block_bits)
     drawn = (
         blocks.where("block_size > 0")
         .withColumn("pass", F.explode(F.sequence(F.lit(0).cast("long"), "passes")))
@@ -159,7 +169,7 @@ def mix(
 
     # Columns of `docs` travel in a struct, so that none can clash with the plan's.
     rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
         "source",
         key.alias("key"),
         word_count("text").alias("size"),
@@ -184,12 +194,17 @@ def mix(
 
 
 def mixture(mixed: DataFrame) -> DataFrame:
-    """The documents as the mix has them: a row each time one is taken, shards in random order."""
-    shuffled = mixed.withColumn("part", F.explode("parts")).repartition("part.shard")
+    """The documents as the mix has them: a row each time one is taken, shards in random order.
+
+    A shard is written by several tasks, each with a stretch of its order.
+    """
+    taken = mixed.withColumn("part", F.explode("parts"))
+    stretch = F.shiftright("part.order", 60)
+    shuffled = taken.repartition(F.col("part.shard"), stretch)
     return shuffled.sortWithinPartitions("part.shard", "part.order").drop(*RESULTS, "part")
 
 
 def mixed_documents_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """What a mix of all sources, weighing 1, 2 and 3 in turn, takes of every document."""
     docs = load_table(spark, base_dir, "documents").select("doc_id", "source", "text")
-    return mix(docs).select("doc_id", "size", "source_size", "target", "taken", "parts")
+    return mix(docs, keep=["doc_id"]).select("doc_id", "size", "source_size", "target", "taken", "parts")

@@ -44,3 +44,23 @@ def test_texts_80_percent_alike_are_near_copies(spark):
     texts = [words, [*words[:90], *"abcdefghi"], [*words[:81], *"jklmnopqrstuvwxyz!"]]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()} == {0, 2}
+
+
+def test_columns_named_like_results_null_texts_and_empty_tables(spark, data_root):
+    # Made up for the test: every name that an operator gives to a result of its own.
+    base = f"{data_root}/sf0.001"
+    texts = [None, "", *(f"A plain sentence about the number {i} and what follows from it." for i in range(20))]
+    extra = "size target part parts source_size taken score kept n_removed row rest shard".split()
+    schema = "doc_id long, source string, lang string, text string, " + ", ".join(f"{c} string" for c in extra)
+    rows = [(10**9 + i, "ab"[i % 2], None, text, *(f"{c}{i}" for c in extra)) for i, text in enumerate(texts)]
+    kept = {"near_copies": set(range(22)), "repeated_passages": set(range(22)), "source_mixing": set(range(2, 22))}
+    for name, stage in corpus_pipeline.STAGES:
+        found = stage(spark, spark.createDataFrame(rows, schema), base)
+        got = found.collect()
+        assert found.columns[:len(schema.split(","))] == schema.replace(" long", "").replace(" string", "").split(", ") or name == "byte_pairs"
+        for r in got:
+            i = r.doc_id - 10**9
+            assert [r[c] for c in extra] == [f"{c}{i}" for c in extra] and (r.text or "") == (texts[i] or "")
+        assert {r.doc_id - 10**9 for r in got} <= kept.get(name, set(range(22)))
+        assert name != "near_copies" or len(got) == 22
+        assert stage(spark, spark.createDataFrame([], schema), base).collect() == []
