@@ -14,6 +14,7 @@ Everything upstream of a job is lazy; a job is where Spark runs.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -160,17 +161,20 @@ def ingest_declared(spark: SparkSession, specs: DataFrame, root: str, output_roo
     output_root); without bad_path no bad table is kept. One row per descriptor: dataset, outcome and
     the records loaded, good and bad. outcome is "invalid" (a descriptor that
     `validate_specs` objects to), "no_files", "aborted" (FAILFAST met a malformed record;
-    earlier tables stay) or "published". DROPMALFORMED doesn't count what it drops.
+    earlier tables stay) or "published". DROPMALFORMED doesn't count what it drops. A few
+    datasets load at a time, so that small ones don't leave executors idle.
     """
-    rows = []
-    for dataset, valid in validate_specs(specs).select("dataset", "valid").collect():
-        spec = load_spec(specs, dataset) if valid else None
-        if spec is None:
-            rows.append((dataset, "invalid", None, None))
-        elif not any_file(spark, f"{root.rstrip('/')}/{spec.file_glob}"):
-            rows.append((dataset, "no_files", None, None))
-        else:
-            rows.append((dataset, *_ingest_spec(spark, spec, root, output_root)))
+
+    def load(dataset: str, valid: bool) -> tuple:
+        if not valid:
+            return dataset, "invalid", None, None
+        spec = load_spec(specs, dataset)
+        if not any_file(spark, f"{root.rstrip('/')}/{spec.file_glob}"):
+            return dataset, "no_files", None, None
+        return dataset, *_ingest_spec(spark, spec, root, output_root)
+
+    with ThreadPoolExecutor(4) as pool:
+        rows = list(pool.map(load, *zip(*validate_specs(specs).select("dataset", "valid").collect())))
     schema = "dataset string, outcome string, n_good bigint, n_bad bigint"
     loaded = (F.col("n_good") + F.col("n_bad")).alias("n_loaded")
     return spark.createDataFrame(rows, schema).select("dataset", "outcome", loaded, "n_good", "n_bad")
