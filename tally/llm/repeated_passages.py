@@ -8,9 +8,8 @@ of text:
 
 - Anchors that occur once have no repeated window. That settles most of a corpus.
 - Stretches that occur twice as a whole are repeated as a whole.
-- Of the rest, one copy of each goes to a shard of its anchor's. A suffix array of the shard
-  finds runs of text that two stretches share, and the windows in such runs are confirmed byte
-  for byte by their hashes.
+- Of the rest, one copy of each goes to a shard of its anchor's. The common prefixes in a suffix
+  array of the shard tell which windows two stretches share, to the byte.
 
 An anchor with too many different stretches for one task, such as the end of a passage that
 thousands of texts quote, has its windows counted by hash across tasks instead.
@@ -103,8 +102,12 @@ def joined_runs(at: np.ndarray, end: np.ndarray) -> list[dict[str, int]]:
 def shared_windows(
     texts: list[np.ndarray], anchors: np.ndarray, leads: np.ndarray, starts: np.ndarray, window: int
 ) -> list[np.ndarray]:
-    """For each stretch, which of its windows occur in another one with the same anchor."""
-    # One text of symbols: each stretch's blocks before the anchor, the anchor, those after it.
+    """For each stretch, which of its windows occur in another one with the same anchor.
+
+    Windows are equal if their whole symbols are, as common prefixes of suffixes tell, and the
+    bytes that are left over on either side.
+    """
+    # One text of symbols: each stretch's blocks before the anchor, the anchor, those after it, an end mark.
     parts, places = [], []
     size, block = 0, SYMBOL // texts[0].itemsize
     for text, anchor, lead in zip(texts, anchors, leads):
@@ -112,27 +115,58 @@ def shared_windows(
         before, after = lead // block, (len(text) - tail) // block
         left = text[lead - before * block : lead].view(np.uint64)
         right = text[tail : tail + after * block].view(np.uint64)
-        parts += [left, [anchor], right, [0]]
+        parts += [left, np.array([anchor], np.uint64), right, np.zeros(1, np.uint64)]
         places.append(size + before)
         size += before + after + 2
-    symbols = np.unique(np.concatenate(parts).astype(np.uint64), return_inverse=True)[1] + 1
+    places = np.array(places)
+    values, symbols = np.unique(np.concatenate(parts), return_inverse=True)
+    # Neither anchors nor end marks equal any block.
+    symbols += 2
+    symbols[places] += len(values)
+    symbols[np.append(places[1:] - leads[1:] // block, size) - 1] = 1
     sequence = [*symbols.tolist(), 0]
-    common = np.array(common_prefixes(sequence, suffix_order(sequence)))
+    order = suffix_order(sequence)
+    common = np.array(common_prefixes(sequence, order))
 
-    # A shared window spans the anchor and at least all but one of the blocks around it.
-    needed = (window - anchor_size(window)) // block
-    chosen = []
-    for place, lead, count in zip(places, leads, starts):
-        chosen.append(common[place - (lead - np.arange(count)) // block] >= needed)
     stretch = np.repeat(np.arange(len(texts)), starts)
-    key = np.concatenate([hashes(t, window) for t in texts]) ^ mixed(np.asarray(anchors)[stretch])
-    picked = np.flatnonzero(np.concatenate(chosen))
-    _, inverse, many = np.unique(key[picked], return_inverse=True, return_counts=True)
-    shared = np.zeros(len(key), bool)
-    shared[picked] = many[inverse] > 1
+    nth = np.arange(len(stretch)) - np.repeat(np.cumsum(starts) - starts, starts)
+    before = leads[stretch] - nth
+    left, left_over = np.divmod(before, block)
+    right, right_over = np.divmod(window - anchor_size(window) - before, block)
+    length = left + 1 + right
+    group = np.zeros(len(stretch), np.int64)
+    for symbols_needed in np.unique(length):
+        alike = np.empty(len(order), np.int64)
+        alike[order] = np.cumsum(common < symbols_needed)
+        chosen = length == symbols_needed
+        # Lengths differ by one at most.
+        group[chosen] = 2 * alike[(places[stretch] - left)[chosen]] + symbols_needed % 2
+
+    _, inverse, many = np.unique(group, return_inverse=True, return_counts=True)
+    picked = np.flatnonzero(many[inverse] > 1)
+    data = np.concatenate([*texts, np.zeros(SYMBOL, texts[0].dtype)]).view(np.uint8)
+    sizes = np.array([len(t) for t in texts])
+    at = ((np.cumsum(sizes) - sizes)[stretch] + nth)[picked]
+    left_over, right_over = left_over[picked], right_over[picked]
+    keys = [
+        group[picked],
+        left_over,
+        first_bytes(data, at, left_over),
+        first_bytes(data, at + window - right_over, right_over),
+    ]
+    by_key = np.lexsort(keys)
+    same = np.all([k[by_key[1:]] == k[by_key[:-1]] for k in keys], axis=0)
+    shared = np.zeros(len(stretch), bool)
+    shared[picked[by_key[1:][same]]] = shared[picked[by_key[:-1][same]]] = True
     return np.split(shared, np.cumsum(starts)[:-1])
 
 
+def first_bytes(data: np.ndarray, at: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The `count` bytes (under 8) at each place, as one number."""
+    eight = np.lib.stride_tricks.sliding_window_view(data, 8)[at].view(np.uint64)[:, 0]
+    return eight & ((np.uint64(1) << (8 * count).astype(np.uint64)) - np.uint64(1))
+
+
 def without_repeats(
     docs: DataFrame, window: int = 400, words: int | None = None, shard_rows: int = 2000, most_rows: int = 8192
 ) -> DataFrame:

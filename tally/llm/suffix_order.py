@@ -82,7 +82,7 @@ def suffix_order(text: list[int]) -> list[int]:
 
 
 def common_prefixes(text: list[int], order: list[int]) -> list[int]:
-    """How many symbols each suffix, by its start, shares with a neighbour in `order` at most."""
+    """How many symbols each suffix in `order` shares with the one before it; 0 for the first."""
     size = len(text)
     rank = [0] * size
     for i, start in enumerate(order):
@@ -94,10 +94,9 @@ def common_prefixes(text: list[int], order: list[int]) -> list[int]:
             other = order[rank[start] - 1]
             while text[start + length] == text[other + length]:
                 length += 1
-            if length > shared[start]:
-                shared[start] = length
-            if length > shared[other]:
-                shared[other] = length
+            shared[rank[start]] = length
             if length:
                 length -= 1
+        else:
+            length = 0
     return shared
