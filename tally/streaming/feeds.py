@@ -225,20 +225,24 @@ def _publish_snapshot(path: str):
     return write
 
 
+def _latest_folder(spark: SparkSession, path: str, column: str, before: int | None = None) -> str | None:
+    """The partition folder under `path` with the greatest value of `column`, if wanted below `before`."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    ids = [int(name.partition("=")[2]) for name in names if name.startswith(f"{column}=")]
+    ids = [i for i in ids if before is None or i < before]
+    return f"{path.rstrip('/')}/{column}={max(ids)}" if ids else None
+
+
 def read_latest_totals(spark: SparkSession, path: str) -> DataFrame:
     """The totals published by the latest micro-batch (one partition folder is read)."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    prefix = f"{SNAPSHOT_COLUMN}="
-    ids = [
-        int(st.getPath().getName()[len(prefix):])
-        for st in fs.listStatus(hpath)
-        if st.isDirectory() and st.getPath().getName().startswith(prefix)
-    ]
-    if not ids:
+    latest = _latest_folder(spark, path, SNAPSHOT_COLUMN)
+    if latest is None:
         raise FileNotFoundError(f"no totals published under {path}")
-    return spark.read.parquet(f"{path.rstrip('/')}/{prefix}{max(ids)}")
+    return spark.read.parquet(latest)
 
 
 def _start_totals(
@@ -293,34 +297,43 @@ def start_daily_totals_stream(
 
 
 def _close_days(open_days: str, output_path: str, lateness_s: int):
-    """Adds a batch's share to each day's totals and appends the days that it closes."""
+    """Adds a batch's share to the totals of the open days and appends the days that it closes.
+
+    Each batch writes the open days anew from those that the batch before it left, so it reads
+    a row per open day however long the stream has run. A row without a day keeps the newest arrival.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         day = parse_tally_day("date")
         close = F.unix_date(day).cast("bigint") * 86_400 + 86_400 + lateness_s
         in_time = F.unix_seconds("received_at") <= close
-        shares = batch.groupBy(day.alias("tally_day")).agg(
+        days = batch.groupBy(day.alias("tally_day")).agg(
             F.count_if(in_time).alias("n_records"),
             F.sum(F.when(in_time, F.col("gen_n"))).alias("total_generated"),
             F.sum(F.when(in_time, F.col("rej_n"))).alias("total_rejected"),
             F.max(F.unix_seconds("received_at")).alias("newest"),
             F.first(close).alias("close"),
         )
-        shares.write.mode("overwrite").parquet(f"{open_days}/{BATCH_COLUMN}={batch_id}")
-
-        so_far = spark.read.schema(shares.schema).option("basePath", open_days).parquet(open_days)
-        so_far = so_far.where(F.col(BATCH_COLUMN) <= batch_id)
-        newest, before = so_far.agg(
-            F.max("newest"), F.max(F.when(F.col(BATCH_COLUMN) < batch_id, F.col("newest")))
-        ).first()
-        closing = F.col("close") < F.lit(newest)
+        schema, before = days.schema, None
+        left = _latest_folder(spark, open_days, BATCH_COLUMN, before=batch_id)
+        if left:
+            earlier = spark.read.schema(schema).parquet(left)
+            before = earlier.agg(F.max("newest")).first()[0]
+        if before is not None:
+            arrival = spark.range(1).select(F.lit(0).cast("bigint").alias("n_records"), F.lit(before).alias("newest"))
+            days = days.unionByName(earlier.where(F.col("close") >= before)).unionByName(arrival, allowMissingColumns=True)
+            sums = [F.sum(c).alias(c) for c in ("n_records", "total_generated", "total_rejected")]
+            days = days.groupBy("tally_day").agg(*sums, F.max("newest").alias("newest"), F.max("close").alias("close"))
+        folder = f"{open_days}/{BATCH_COLUMN}={batch_id}"
+        days.write.mode("overwrite").parquet(folder)
+
+        days = spark.read.schema(schema).parquet(folder)
+        closing = F.col("close") < F.lit(days.agg(F.max("newest")).first()[0])
         if before is not None:
             closing &= F.col("close") >= before
-        totals = so_far.where(closing).groupBy("tally_day").agg(
-            *[F.sum(c).alias(c) for c in ("n_records", "total_generated", "total_rejected")]
-        )
-        totals.where("n_records > 0").write.mode("overwrite").parquet(f"{output_path}/{BATCH_COLUMN}={batch_id}")
+        closed = days.where(closing & (F.col("n_records") > 0)).drop("newest", "close")
+        closed.write.mode("overwrite").parquet(f"{output_path}/{BATCH_COLUMN}={batch_id}")
 
     return write
 
@@ -344,8 +357,8 @@ def start_watermarked_daily_totals(
     without a valid tally day. While a day is open, all its lines count, in
     whatever order and micro-batches their files come.
 
-    Each micro-batch is reduced to a row per tally day, kept beside the
-    checkpoint; a batch that is run again replaces its own rows.
+    The totals of open days are kept beside the checkpoint, a folder for each
+    micro-batch; a batch that is run again replaces its own.
     `read_ingested` reads the table.
     """
     lateness_s = int(allowed_lateness.total_seconds())

@@ -42,8 +42,45 @@ def test_resent_detection_small_cases(spark):
         ("enrol_20150101_b.csv", "enrol_20150101_a.csv", 3),
         ("enrol_20150101_c.csv", "enrol_20150101_a.csv", 3),
     ]
-    kept = fc.deduplicated_feed_ingest(lines).count()
-    assert kept == 0  # no line has thirteen fields
+
+
+def test_deduplicated_ingest_loads_each_content_once(spark):
+    first, later = dt.datetime(2015, 1, 2, 6, 0), dt.datetime(2015, 1, 5, 6, 0)
+    one, two = "20150101,R,A,S,D,SD,411001,F,30,1,0,0,0", '20150101,R,"A, B",S,D,,411001,M,30,2,0,0,0'
+    contents = {
+        "enrol_20150101_a.csv": (first, [one, two, one, "too,few"]),
+        # Sent again under another name; nothing of it is loaded.
+        "enrol_20150101_a_resent.csv": (later, [one, two, one, "too,few"]),
+        # Shares a line with the first file, but is another file.
+        "enrol_20150102_b.csv": (later, [one, ""]),
+    }
+    rows = [(name, i + 1, line, when) for name, (when, lines) in contents.items() for i, line in enumerate(lines)]
+    got = fc.deduplicated_feed_ingest(spark.createDataFrame(rows, LINES_SCHEMA))
+    once = tuple(one.split(","))
+    quoted = ("20150101", "R", "A, B", "S", "D", None, "411001", "M", "30", "2", "0", "0", "0")
+    assert as_bag(got.collect()) == as_bag([once, once, once, quoted])
+
+
+def test_completeness_of_each_kind_of_delivery(spark):
+    when = dt.datetime(2015, 1, 2)
+    received = {"whole": 2, "cut": 1, "longer": 3, "unannounced": 1, "withdrawn": 1, "corrected": 2}
+    rows = [(name, i + 1, "", when) for name, n in received.items() for i in range(n)]
+    announced = [("whole", 2, 1), ("cut", 4, 1), ("longer", 2, 1), ("lost", 5, 1), ("empty", 0, 1),
+                 ("withdrawn", 1, 1), ("withdrawn", None, 2), ("corrected", 2, 3), ("corrected", 9, 2)]
+    manifests = spark.createDataFrame(
+        [(name, n, when + dt.timedelta(hours=h)) for name, n, h in announced],
+        "file_name string, n_lines bigint, sent_at timestamp")
+    got = fc.feed_file_completeness(spark.createDataFrame(rows, LINES_SCHEMA), manifests)
+    assert {tuple(r) for r in got.collect()} == {
+        ("whole", 2, 2, 0, "complete"),
+        ("cut", 4, 1, 3, "truncated"),
+        ("longer", 2, 3, -1, "surplus"),
+        ("lost", 5, 0, 5, "not_received"),
+        ("empty", 0, 0, 0, "complete"),
+        ("unannounced", None, 1, None, "undeclared"),
+        ("withdrawn", None, 1, None, "undeclared"),
+        ("corrected", 2, 2, 0, "complete"),
+    }
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import collections
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tally.jobs import quarantine_ingest
 from tally.plans import feed_ingest as fi
-from tally.sources.layouts import ENROLMENT_FEED, SURVEY
+from tally.sources.layouts import ENROLMENT_FEED, SURVEY, SURVEY_TYPED
 from tally.sources.tables import ENROLMENT_COLUMNS
 from tests.conftest import as_bag
 from tests.csv_model import model_records
@@ -90,6 +91,28 @@ def test_reconciliation_and_reasons_match_model(feeds):
     assert as_bag(got) == as_bag([(*k, v) for k, v in reasons.items()])
 
 
+def test_typed_survey_ingest_quarantines_values_of_the_wrong_type(feeds, tmp_path):
+    _, survey, model = feeds
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    quarantine_ingest(survey, SURVEY_TYPED, good, bad)
+
+    def typed(v):
+        """The record's values, or None if the year or the value isn't of its type."""
+        year, value = v[0], v[8]
+        if year is not None and not (re.fullmatch(r"[+-]?[0-9]+", year) and -(2**31) <= int(year) < 2**31):
+            return None
+        if value is not None and not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", value):
+            return None
+        return (year and int(year), *v[1:8], value and float(value), v[9], None)
+
+    records = [(raw, typed(v) if len(v) == 10 else None) for _, _, raw, v in model["survey"]]
+    spark = survey.sparkSession
+    assert as_bag(spark.read.parquet(good).collect()) == as_bag([v for _, v in records if v])
+    rejected = spark.read.parquet(bad).select("corrupt_record").collect()
+    assert as_bag(rejected) == as_bag([(raw,) for raw, v in records if not v])
+    assert len(rejected) > sum(len(v) != 10 for *_, v in model["survey"])
+
+
 def test_header_drift_and_value_classes(feeds):
     _, survey, model = feeds
     drift = {r["file_name"]: r for r in fi.survey_header_drift(survey).collect()}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import pytest
 
+from tally.plans import enrolment_breakdowns as breakdowns
 from tally.plans import enrolment_reports as r
 from tally.sources.tables import ENROLMENT_COLUMNS
 
@@ -137,3 +138,28 @@ def test_empty_table(spark):
     assert r.acceptance_rate(df).first()["percentage"] is None
     assert r.top_states_by_generated(df).count() == 0
     assert r.drilldown_female_generated(df).count() == 0
+
+
+def test_rejection_ratio_compares_agencies_within_each_group(spark):
+    """Made up for the test: two groups of applicants, rejected at 20 % and at 50 % overall."""
+    counts = [
+        # agency, state, gender, age, generated, rejected
+        ("A", "S1", "F", "31", "90", "10"),
+        ("B", "S1", "F", "39", "70", "30"),
+        ("B", "S2", "F", "31", "5", "5"),
+        # Twice the same row counts twice; neither text, a missing count nor one below 0 does.
+        ("C", None, "M", "5", "2", "0"),
+        ("C", None, "M", "5", "2", "0"),
+        ("C", "S1", "F", "31", "x", "9"),
+        ("C", "S1", "F", "31", None, "9"),
+        ("C", "S1", "F", "31", "9", "-9"),
+        (None, "S3", "T", None, "0", "0"),
+    ]
+    rows = [("20200101", "R", a, s, "D", "SD", "1", g, age, gen, rej, "0", "0") for a, s, g, age, gen, rej in counts]
+    got = breakdowns.agency_rejection_ratio(tally_frame(spark, rows)).collect()
+    assert {r[0]: tuple(r)[1:3] + tuple(v if v is None else round(v, 9) for v in r[3:]) for r in got} == {
+        "A": (100, 10, 20.0, 0.5),
+        "B": (110, 35, 25.0, 1.4),
+        "C": (4, 0, 0.0, None),
+        None: (0, 0, 0.0, None),
+    }

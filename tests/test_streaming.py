@@ -138,3 +138,27 @@ def test_closed_days_do_not_depend_on_batches(spark, work, files_per_batch):
         assert query.exception() is None
     got = feeds.read_ingested(spark, f"{root}/final").collect()
     assert [(r.tally_day, r.n_records) for r in got] == [(dt.date(2015, 1, 1), 10)]
+
+
+def test_closed_days_leave_the_running_totals(spark, work):
+    """One file a batch for ten days: each batch keeps its open days only, and no day is closed twice."""
+    root, landing = work
+    first = dt.datetime(2015, 1, 1, 12)
+    for i in range(10):
+        received = first + dt.timedelta(days=i)
+        lines = [_feed_line(f"{received:%Y%m%d}", "S1", "5"), _feed_line("20150101", "S1", "7")]
+        # The sixth file holds no valid record; the last but one arrives out of order.
+        lines = ["short"] if i == 5 else lines
+        received -= dt.timedelta(days=6 if i == 8 else 0)
+        _write_lines(landing, f"{i}.csv", lines, 1_500_000_000 + i, received)
+    query = feeds.start_watermarked_daily_totals(
+        spark, landing, f"{root}/final", f"{root}/cp", dt.timedelta(days=1), files_per_batch=1)
+    query.awaitTermination()
+    assert query.exception() is None
+    final = {r.tally_day.day: (r.n_records, r.total_generated) for r in feeds.read_ingested(spark, f"{root}/final").collect()}
+    # 1 January closes as 3 January begins, and the lines of 1 and 2 January came by then.
+    assert final == {1: (3, 19), 2: (1, 5), 3: (1, 5), 4: (1, 5), 5: (1, 5), 7: (1, 5), 8: (1, 5)}
+    assert feeds.read_ingested(spark, f"{root}/final").count() == len(final)
+    # The last batch saw the days open before it, its own day and another late line.
+    last = spark.read.parquet(f"{root}/cp-open-days/{feeds.BATCH_COLUMN}=9").where("tally_day IS NOT NULL")
+    assert sorted(r.tally_day.day for r in last.collect()) == [1, 7, 8, 9, 10]
