@@ -13,7 +13,7 @@ hashes. Inverted lists of the retained values bring together documents that may
    the overlaps of all its members at once, as one matrix; where a set is larger than its
    sketch, the union sketch of a pair estimates its similarity, and pairs near the threshold
    or above it are decided on the full sets. A family too large for one task is compared in
-   blocks. Only links that join something new leave a task, never all pairs.
+   blocks, and most of it only once. Only links that join something new leave a task, never all pairs.
 
 A link at the threshold escapes steps 2 and 3 with a chance below one in a hundred million.
 """
@@ -35,6 +35,17 @@ from tally.sources.tables import load_table
 FEW, K = 16, 256
 #: The chance at which a link at the threshold may escape the comparison of FEW values.
 ESCAPE = 1e-8
+#: Members of a large family that each of its blocks is compared with.
+SEEN = 16
+
+
+def with_lowest(df: DataFrame, key: str, value: str) -> DataFrame:
+    """`df` with the lowest `value` of each `key` as low.
+
+    Lowest values are found before the shuffle and joined back, so a key with very many rows
+    is split over tasks, which a window wouldn't allow.
+    """
+    return df.join(df.groupBy(key).agg(F.min(value).alias("low")), key)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -43,14 +54,12 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: each id hands its smallest neighbour to its
     larger ones, then to its smaller ones.
     """
-    by_low = F.min("b").over(Window.partitionBy("a"))
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     before = None
     while True:
-        both = links.union(links.select("b", "a")).withColumn("low", F.least("a", by_low))
+        both = with_lowest(links.union(links.select("b", "a")), "a", "b").withColumn("low", F.least("a", "low"))
         down = both.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
-        low = down.withColumn("low", by_low)
-        joined = low.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        joined = with_lowest(down, "a", "b").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
         links = saved(joined.where("a != b").distinct())
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
         if now == before:
@@ -117,23 +126,21 @@ def missing(size: int, percent: int) -> int:
     return int(size * (1 - share) + 6 * np.sqrt(size * share * (1 - share)))
 
 
+def blocks_for(rows: int, size: int, chosen: str = "true"):
+    """How many blocks of at most about `rows` members and `size` bytes the `chosen` members fill."""
+    by_rows = F.ceil(F.count_if(F.expr(chosen)) / rows)
+    by_size = F.ceil(F.coalesce(F.sum(F.when(F.expr(chosen), F.col("bytes"))), F.lit(0)) / size)
+    return F.greatest(by_rows, by_size).cast("int")
+
+
 def links_in(families: DataFrame, sets: DataFrame, percent: int, rows: int, size: int) -> DataFrame:
     """Links (a, b) that connect the members of each family (id, root) as their sets do.
 
-    A family of more than `rows` members or `size` bytes is split into blocks, and each two
-    of them are compared by a task.
+    A family of more than `rows` members or `size` bytes is split into blocks. Each block is
+    compared in itself and with a few members that all blocks see, which joins most copies of one
+    text at once. Members of the largest group so found needn't be compared with each other
+    again, only with those outside of it.
     """
-    members = families.join(sets.select("id", "shingles"), "id")
-    room = members.groupBy("root").agg(
-        F.greatest(F.ceil(F.count("*") / rows), F.ceil(F.sum(F.length("shingles")) / size)).cast("int").alias("blocks")
-    )
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    others = F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0)))
-    other = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.filter(others, lambda o: o != F.col("block")))
-    dealt = members.join(room, "root").withColumn("block", block).withColumn("other", F.explode(other))
-    dealt = dealt.select(
-        "root", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "id", "shingles"
-    )
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
@@ -142,7 +149,40 @@ def links_in(families: DataFrame, sets: DataFrame, percent: int, rows: int, size
         joined = first != np.arange(len(first))
         return pa.table({"a": ids[joined], "b": ids[first[joined]]})
 
-    return dealt.groupBy("root", "x", "y").applyInArrow(compare, "a long, b long")
+    def compared(dealt: DataFrame) -> DataFrame:
+        """Links among the members that are dealt to the same x and y."""
+        members = dealt.join(sets.select("id", "shingles"), "id")
+        return saved(members.groupBy("root", "x", "y").applyInArrow(compare, "a long, b long"))
+
+    members = families.join(sets.select("id", F.length("shingles").alias("bytes")), "id")
+    members = saved(members.join(members.groupBy("root").agg(blocks_for(rows, size).alias("blocks")), "root"))
+    own = F.pmod(F.xxhash64("id"), F.greatest("blocks", F.lit(1))).cast("int")
+    large = members.where("blocks > 1")
+    seen = large.groupBy("root", "blocks", F.pmod(F.hash("id"), F.lit(SEEN))).agg(F.min("id").alias("id"))
+    seen = seen.select("id", "root", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x"))
+    dealt = members.select("id", "root", own.alias("x")).union(seen).distinct()
+    links = compared(dealt.withColumn("y", F.col("x")))
+    if large.isEmpty():
+        return links
+
+    found = components(links).withColumnRenamed("root", "group")
+    grouped = large.join(found, "id", "left").select("id", "root", "bytes", F.coalesce("group", "id").alias("group"))
+    largest = grouped.groupBy("root", "group").count().groupBy("root").agg(F.max(F.struct("count", "group")).alias("top"))
+    outside = F.col("group") != F.col("top.group")
+    parted = grouped.join(largest, "root").withColumn("outside", outside)
+    room = parted.groupBy("root").agg(
+        blocks_for(rows, size, "outside").alias("others"), blocks_for(rows, size, "NOT outside").alias("inner")
+    )
+    # Blocks of those outside come first; each is compared with every other block.
+    parted = parted.join(room.where("others > 0"), "root")
+    block = F.when(F.col("outside"), F.pmod(F.xxhash64("id"), "others"))
+    block = block.otherwise(F.col("others") + F.pmod(F.xxhash64("id"), F.greatest("inner", F.lit(1)))).cast("int")
+    last = F.when(F.col("outside"), F.col("others") + F.col("inner")).otherwise(F.col("others")) - 1
+    parted = parted.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    pairs = parted.where("block != other").select(
+        "id", "root", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")
+    )
+    return links.union(compared(pairs))
 
 
 def shared_values(percent: int) -> int:
@@ -223,9 +263,8 @@ def near_copies(
     sets = with_columns(texts, fields, full).drop("text")
     sets = saved(sets.withColumn("n", (F.length("shingles") / 8).cast("long")))
 
-    lists = short_lists(sets, percent)
-    pivots = F.min("id").over(Window.partitionBy("value"))
-    families = components(lists.select(F.col("id").alias("a"), pivots.alias("b")))
+    lists = with_lowest(saved(short_lists(sets, percent)), "value", "id")
+    families = components(lists.select(F.col("id").alias("a"), F.col("low").alias("b")))
     families = families.union(families.select("root", "root").distinct())
     roots = components(links_in(families, sets, percent, family_rows, family_bytes))
 
