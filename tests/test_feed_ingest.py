@@ -113,18 +113,45 @@ def test_typed_survey_ingest_quarantines_values_of_the_wrong_type(feeds, tmp_pat
     assert len(rejected) > sum(len(v) != 10 for *_, v in model["survey"])
 
 
-def test_header_drift_and_value_classes(feeds):
+def test_header_drift_matches_model(feeds):
+    _, survey, _ = feeds
+    headers = {}
+    for name, line_no, _, fields in model_records(survey.toPandas(), "text", multi_line=True, header=False):
+        headers[name] = min(headers.get(name, (line_no, fields)), (line_no, fields), key=lambda h: h[0])
+    declared = list(SURVEY.columns)
+    want = [
+        (name, len(h), list(h) == declared, [(f or "").lower() for f in h] == [c.lower() for c in declared])
+        for name, (_, h) in headers.items()
+    ]
+    assert as_bag(fi.survey_header_drift(survey).collect()) == as_bag(want)
+
+
+def test_value_classes_match_model(feeds):
     _, survey, model = feeds
-    drift = {r["file_name"]: r for r in fi.survey_header_drift(survey).collect()}
-    assert len(drift) == survey.select("file_name").distinct().count()
-    for r in drift.values():
-        assert r["exact_match"] in (True, False)
-        if r["exact_match"]:
-            assert r["case_match"] and r["n_header_fields"] == 10
-    classes = {(r[0], r[1]): r[2] for r in fi.survey_value_classes(survey).collect()}
-    good = [v for _, _, _, v in model["survey"] if len(v) == 10]
-    assert sum(classes.values()) == len(good)
-    assert sum(n for (_, c), n in classes.items() if c == "empty") == sum(1 for v in good if v[8] is None)
+
+    def value_class(value):
+        if value is None or value in ("C", "S"):
+            return {None: "empty", "C": "confidential", "S": "suppressed"}[value]
+        whole, point, fraction = value.removeprefix("-").partition(".")
+        groups = whole.split(",")
+        digits = all(re.fullmatch("[0-9]+", part) for part in groups + [fraction] * bool(point))
+        if digits and len(groups) == 1:
+            return "number"
+        grouped = digits and len(groups[0]) <= 3 and all(len(g) == 3 for g in groups[1:])
+        return "grouped_number" if grouped else "other"
+
+    want = collections.Counter((v[5], value_class(v[8])) for *_, v in model["survey"] if len(v) == 10)
+    assert as_bag(fi.survey_value_classes(survey).collect()) == as_bag([(*k, n) for k, n in want.items()])
+
+
+def test_header_rows_in_feed_match_model(feeds):
+    enrol, _, model = feeds
+    want = [
+        (name, line_no)
+        for name, line_no, _, v in model["enrol"]
+        if len(v) == 13 and [(v[i] or "").strip().lower() for i in (0, 3)] == ["date", "state"]
+    ]
+    assert as_bag(fi.header_rows_in_feed(enrol).collect()) == as_bag(want)
 
 
 def test_quarantine_ingest_publishes_and_archives(spark, feeds, tmp_path):
