@@ -21,6 +21,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,20 +123,24 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """`encoded` with `text`, the text that its `token_ids` stand for; NULL ids give NULL.
+    """`encoded` with `text`, the text that its `token_ids` stand for; a NULL array gives NULL.
 
-    Bytes that are not UTF-8, as after a cut inside a character, become U+FFFD.
+    A NULL id within an array stands for nothing. Bytes that are not UTF-8, as after a cut
+    inside a character, become U+FFFD.
     """
     shared = encoded.sparkSession.sparkContext.broadcast(pieces(vocabulary))
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        piece = shared.value.__getitem__
         rows = batch["token_ids"]
+        # The join of ids to pieces; Arrow lays the pieces it finds end to end.
+        found = pa.array(shared.value, pa.large_binary()).take(rows.flatten())
+        joined = memoryview(found.buffers()[2] or b"")
+        places = np.cumsum(np.append(0, pc.binary_length(found).fill_null(0)), dtype=np.int64)
+        counts = rows.value_lengths().fill_null(0).to_numpy()
+        ends = places[np.cumsum(counts, dtype=np.int64)].tolist()
         texts = [
-            b"".join(map(piece, row.values.to_pylist())).decode("utf-8", "replace")
-            if row.is_valid
-            else None
-            for row in rows
+            str(joined[start:end], "utf-8", "replace") if valid else None
+            for start, end, valid in zip([0, *ends], ends, rows.is_valid().to_pylist())
         ]
         return [pa.array(texts, pa.string())]
 

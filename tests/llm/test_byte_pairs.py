@@ -40,6 +40,19 @@ def test_empty_table(spark):
     assert byte_pairs.encode(empty, byte_pairs.default_vocabulary()).collect() == []
 
 
+def test_ids_that_stand_for_no_whole_text(spark, tokenizer):
+    smile = tokenizer.encode("😀", add_special_tokens=False).ids
+    # Made up for the test: a character cut in two between documents, and NULLs.
+    rows = [(0, smile[:1]), (1, smile[1:]), (2, None), (3, []), (4, [None, *smile, None]), (5, [None])]
+    ids = spark.createDataFrame(rows, "doc_id long, token_ids array<int>").coalesce(1)
+    got = {r.doc_id: r.text for r in byte_pairs.decode(ids, byte_pairs.default_vocabulary()).collect()}
+    halves = [tokenizer.decode(part, skip_special_tokens=False) for part in (smile[:1], smile[1:])]
+    assert len(smile) > 1
+    assert got == {0: halves[0], 1: halves[1], 2: None, 3: "", 4: "😀", 5: ""}
+    nothing = byte_pairs.decode(ids.where("doc_id = 2"), byte_pairs.default_vocabulary())
+    assert [r.text for r in nothing.collect()] == [None]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\t\x1c\x1f\x85　'sa!é.,$<|>7_-")))
 def test_words_encode_apart(tokenizer, text):
