@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally.llm.common import blocks, mixed, stored
@@ -114,9 +114,11 @@ def trie_paths(words: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "depth", "node", "letter"])
 
     steps = both.select("id", "backward", "path").mapInArrow(walk, "id long, depth int, node long, letter int")
-    branching = steps.groupBy("node").agg(F.min("letter").alias("least"), F.max("letter").alias("most"))
+    # One shuffle tells which nodes branch and keeps the steps there; joining them back would take two.
+    below = Window.partitionBy("node")
     stops = (
-        steps.join(branching.where("least < most"), "node", "left_semi")
+        steps.select("*", F.min("letter").over(below).alias("least"), F.max("letter").over(below).alias("most"))
+        .where("least < most")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("depth", "node", "letter"))).alias("stops"))
     )
