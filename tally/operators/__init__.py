@@ -1,6 +1,6 @@
 """Composable DataFrame operators: rankings, distinct counts, shares, drill-downs, sketches."""
 
-from tally.operators.ranking import top_k, top_n_per_group
+from tally.operators.ranking import near_top, top_k, top_n_per_group
 from tally.operators.counting import (
     count_column_per_key,
     distinct_count_with_null,
@@ -13,6 +13,7 @@ __all__ = [
     "distinct_count_with_null",
     "distinct_members",
     "drilldown",
+    "near_top",
     "top_k",
     "top_n_per_group",
 ]

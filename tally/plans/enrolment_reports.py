@@ -24,6 +24,7 @@ from tally.operators import (
     distinct_count_with_null,
     distinct_members,
     drilldown,
+    near_top,
     top_k,
     top_n_per_group,
 )
@@ -114,6 +115,12 @@ SCHEMA_PROFILE_SQL = " UNION ALL ".join(
 # ---------------------------------------------------------------- rankings of rows
 
 
+def _top_rows(enrolments: DataFrame, value: Column, n: int) -> DataFrame:
+    """Up to n rows per agency, greatest value first; only rows near the top are sorted."""
+    near = near_top(enrolments.select(*ENROLMENT_COLUMNS), ["private_agency"], value, n)
+    return top_n_per_group(near, ["private_agency"], [value.desc_nulls_last(), *_asc(*ENROLMENT_COLUMNS)], n)
+
+
 def top_rows_per_agency_text(
     enrolments: DataFrame, n: int = ROWS_PER_AGENCY
 ) -> DataFrame:
@@ -122,10 +129,7 @@ def top_rows_per_agency_text(
     Ties are broken by all thirteen columns ascending, NULL last; rownum is
     the 1-based position. Input columns are returned unchanged.
     """
-    order = [F.col("generated").desc_nulls_last(), *_asc(*ENROLMENT_COLUMNS)]
-    return top_n_per_group(
-        enrolments.select(*ENROLMENT_COLUMNS), ["private_agency"], order, n
-    )
+    return _top_rows(enrolments, F.col("generated"), n)
 
 
 TOP_ROWS_PER_AGENCY_TEXT_SQL = f"""
@@ -140,10 +144,7 @@ WHERE rownum <= {ROWS_PER_AGENCY}"""
 
 def top_rows_per_agency(enrolments: DataFrame, n: int = ROWS_PER_AGENCY) -> DataFrame:
     """Up to n rows per agency, greatest generated *as a number* first ('100' above '9')."""
-    order = [parse_count("generated").desc_nulls_last(), *_asc(*ENROLMENT_COLUMNS)]
-    return top_n_per_group(
-        enrolments.select(*ENROLMENT_COLUMNS), ["private_agency"], order, n
-    )
+    return _top_rows(enrolments, parse_count("generated"), n)
 
 
 TOP_ROWS_PER_AGENCY_SQL = f"""
