@@ -25,7 +25,8 @@ COUNT_COLUMNS = ("age", "generated", "rejected", "mobile_number", "email_id")
 # The period tally days are expected in, inclusive.
 PERIOD_START = dt.date(2015, 1, 1)
 PERIOD_END = dt.date(2016, 12, 31)
-
+# Words of 64 bits in the filter that finds rows without a copy, a power of two.
+FILTER_WORDS = 1 << 20
 
 
 def value_quality_profile(enrolments: DataFrame) -> DataFrame:
@@ -80,13 +81,33 @@ def _value_quality_sql() -> str:
 VALUE_QUALITY_PROFILE_SQL = _value_quality_sql()
 
 
+def with_repeat_flag(enrolments: DataFrame) -> DataFrame:
+    """The table's columns and `may_repeat`, which is false only for rows that occur once.
+
+    Hashes that occur more than once set bits in at most FILTER_WORDS broadcast words, whatever
+    the table's size. So most rows without a copy need no shuffle to be told apart; the others
+    are still to be compared column by column.
+    """
+    word = F.pmod("hash", F.lit(FILTER_WORDS)).alias("word")
+    # The hash's six highest bits, which `word` doesn't use.
+    bit = F.shiftrightunsigned("hash", 58).cast("int").alias("bit")
+    row_hash = F.xxhash64(*ENROLMENT_COLUMNS).alias("hash")
+    repeated = enrolments.select(row_hash).groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bits = repeated.select(word, bit).groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
+    rows = enrolments.select(*ENROLMENT_COLUMNS, row_hash).select(*ENROLMENT_COLUMNS, word, bit)
+    may_repeat = F.coalesce(F.getbit("bits", "bit") == 1, F.lit(False)).alias("may_repeat")
+    return rows.join(F.broadcast(bits), "word", "left").select(*ENROLMENT_COLUMNS, may_repeat)
+
+
 def duplicate_tally_rows(enrolments: DataFrame) -> DataFrame:
     """Rows occurring more than once (all thirteen columns equal, NULL equal to NULL).
 
     A group of copies, however large, is combined map-side before the shuffle.
     """
     return (
-        enrolments.groupBy(*ENROLMENT_COLUMNS)
+        with_repeat_flag(enrolments)
+        .where("may_repeat")
+        .groupBy(*ENROLMENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
     )
@@ -99,7 +120,9 @@ FROM enrolments GROUP BY ALL HAVING count(*) >= 2"""
 
 def deduplicated_enrolments(enrolments: DataFrame) -> DataFrame:
     """The tally table with exact repeated rows removed; values unchanged."""
-    return enrolments.select(*ENROLMENT_COLUMNS).distinct()
+    rows = with_repeat_flag(enrolments)
+    once = rows.where("NOT may_repeat").select(*ENROLMENT_COLUMNS)
+    return once.union(rows.where("may_repeat").select(*ENROLMENT_COLUMNS).distinct())
 
 
 DEDUPLICATED_ENROLMENTS_SQL = f"SELECT DISTINCT {', '.join(ENROLMENT_COLUMNS)} FROM enrolments"
