@@ -1,7 +1,7 @@
 """Continuous ingestion of delivered feed files and running totals over them.
 
 Delivered files land in a folder as Parquet files of their raw lines
-(file_name, line_no, text, received_at), one file per delivery. Spark's file
+(file_name, line_no, text, received_at), each with one or more whole deliveries. Spark's file
 stream source picks them up oldest first; a file is never split across
 micro-batches, so multi-line survey records are assembled inside one batch.
 
