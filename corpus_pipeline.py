@@ -71,9 +71,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents with token_ids, n_tokens, and as text what the ids decode to; empty for a NULL text."""
-    vocabulary = byte_pairs.default_vocabulary()
-    encoded = byte_pairs.encode(docs, vocabulary).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return byte_pairs.decode(encoded.drop("text"), vocabulary)
+    coded = byte_pairs.encode_and_decode(docs, byte_pairs.default_vocabulary())
+    return coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [

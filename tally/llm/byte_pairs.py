@@ -16,6 +16,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import islice
 
@@ -83,14 +84,13 @@ def tokenizer_of(vocabulary: str):
     return tokenizer
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """`docs` with `token_ids` (array of int): the ids of `text`.
+TOKEN_IDS = T.StructField("token_ids", T.ArrayType(T.IntegerType()))
+TEXT = T.StructField("text", T.StringType())
 
-    NULL and empty texts give an empty array. Each block of documents has a table of its
-    distinct words, encodes each of them once and joins their ids back by position, so no
-    text leaves its task. A `token_ids` column of `docs` is replaced.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+def encoder(spark: SparkSession, vocabulary: str) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+    """Gives the ids of a block's `text`."""
+    shared = spark.sparkContext.broadcast(vocabulary)
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         tokenizer = tokenizer_of(shared.value)
@@ -119,16 +119,12 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         values = np.concatenate(joined) if joined else ids
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))]
 
-    return with_columns(docs, [T.StructField("token_ids", T.ArrayType(T.IntegerType()))], compute)
+    return compute
 
 
-def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
-    """`encoded` with `text`, the text that its `token_ids` stand for; a NULL array gives NULL.
-
-    A NULL id within an array stands for nothing. Bytes that are not UTF-8, as after a cut
-    inside a character, become U+FFFD.
-    """
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces(vocabulary))
+def decoder(spark: SparkSession, vocabulary: str) -> Callable[[pa.RecordBatch], list[pa.Array]]:
+    """Gives the texts that a block's `token_ids` stand for."""
+    shared = spark.sparkContext.broadcast(pieces(vocabulary))
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         rows = batch["token_ids"]
@@ -144,14 +140,48 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
         ]
         return [pa.array(texts, pa.string())]
 
-    return with_columns(encoded, [T.StructField("text", T.StringType())], compute)
+    return compute
+
+
+def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """`docs` with `token_ids` (array of int): the ids of `text`.
+
+    NULL and empty texts give an empty array. Each block of documents has a table of its
+    distinct words, encodes each of them once and joins their ids back by position, so no
+    text leaves its task. A `token_ids` column of `docs` is replaced.
+    """
+    return with_columns(docs, [TOKEN_IDS], encoder(docs.sparkSession, vocabulary))
+
+
+def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
+    """`encoded` with `text`, the text that its `token_ids` stand for; a NULL array gives NULL.
+
+    A NULL id within an array stands for nothing. Bytes that are not UTF-8, as after a cut
+    inside a character, become U+FFFD.
+    """
+    return with_columns(encoded, [TEXT], decoder(encoded.sparkSession, vocabulary))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """`docs` with `token_ids` as `encode` gives them, and as `text` what `decode` makes of them.
+
+    Each block goes through both steps in one Python worker. Done one after the other, every
+    task has two workers, each with its own copy of the block.
+    """
+    to_ids, to_texts = encoder(docs.sparkSession, vocabulary), decoder(docs.sparkSession, vocabulary)
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = to_ids(batch)
+        return ids + to_texts(pa.RecordBatch.from_arrays(ids, names=[TOKEN_IDS.name]))
+
+    return with_columns(docs, [TOKEN_IDS, TEXT], compute)
 
 
 def encoded_documents_at(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's token count, and digests of its ids and of the text they decode to."""
     vocabulary = default_vocabulary()
     docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
-    return decode(encode(docs, vocabulary).drop("text"), vocabulary).select(
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

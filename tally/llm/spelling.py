@@ -51,7 +51,7 @@ def word_counts(docs: DataFrame, shortest: int = 5, rarest: int = 3) -> DataFram
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, 8 << 20):
             found = Counter()
             for text in batch.column(0).to_pylist():
                 for piece in pieces(text or ""):

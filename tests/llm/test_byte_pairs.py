@@ -35,6 +35,15 @@ def test_ids_and_texts_equal_whole_text_encoding(spark, tokenizer):
     assert sorted((str(r.doc_id), r.token_ids, r.text) for r in got) == expected
 
 
+def test_both_steps_in_one_pass(spark):
+    vocabulary = byte_pairs.default_vocabulary()
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(TEXTS)], SCHEMA)
+    both = byte_pairs.encode_and_decode(docs, vocabulary)
+    apart = byte_pairs.decode(byte_pairs.encode(docs, vocabulary).drop("text"), vocabulary)
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, apart.select(both.columns).collect()))
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert byte_pairs.encode(empty, byte_pairs.default_vocabulary()).collect() == []
