@@ -32,6 +32,7 @@ from tally.sinks.parquet import (
     publish_split,
     recover_pair,
     stage_pair,
+    stage_table,
 )
 from tally.sources.files import any_file, read_declared
 from tally.sources.layouts import ENROLMENT_FEED, Layout, parse_lines
@@ -95,10 +96,7 @@ def strict_load(lines: DataFrame, layout: Layout, path: str, block_lines: int =
     first_bad = F.min(F.when(F.col("_bad"), F.struct("file_name", "line_no", CORRUPT_COLUMN)))
     recover_pair(spark, None, path)
     columns = [F.col(f"`{c}`") for c in layout.columns]
-    pair = stage_pair(
-        flagged.select(*columns, "_bad", "file_name", "line_no", CORRUPT_COLUMN), "_bad", path,
-        {"first_bad": first_bad},
-    )
+    pair = stage_table(flagged, columns, path, {"first_bad": first_bad})
     if bad := pair.counts["first_bad"]:
         discard_pair(spark, pair)
         raise MalformedRecord(f"{bad['file_name']}, line {bad['line_no']}: {bad[CORRUPT_COLUMN]}")

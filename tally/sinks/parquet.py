@@ -170,6 +170,25 @@ def stage_pair(
     return pair
 
 
+def stage_table(
+    df: DataFrame, columns: Sequence[Column], path: str, counts: dict[str, Column]
+) -> StagedPair:
+    """Writes `columns` of all rows beside path, as the unflagged side of a pair that has no other.
+
+    `counts` may use any column of df. Two tables in one pass need rows sorted by their side, which
+    spills on large loads; one table needs no sort.
+    """
+    obs = Observation(f"table-{uuid.uuid4().hex[:8]}")
+    pair = StagedPair(staging_path(path), {})
+    try:
+        observed = df.observe(obs, *[expr.alias(name) for name, expr in counts.items()])
+        observed.select(*columns).write.parquet(pair.side(False))
+    except Exception:
+        _delete_own(df.sparkSession, pair.folder)
+        raise
+    return StagedPair(pair.folder, dict(obs.get))
+
+
 def discard_pair(spark: SparkSession, pair: StagedPair) -> None:
     """Drops a pair staged in this run; the tables in place stay as they are."""
     _delete_own(spark, pair.folder)

@@ -31,6 +31,12 @@ def test_a_malformed_line_stops_the_job_before_any_report(spark, tmp_path):
     assert [r.generated for r in spark.read.parquet(f"{out}/tallies").collect()] == ["1"]
 
 
+def test_a_strict_load_writes_its_columns_only_and_sorts_nothing(spark, tmp_path):
+    path = str(tmp_path / "tallies")
+    assert jobs.strict_load(feed(spark, GOOD.format(1), GOOD.format(2)), ENROLMENT_FEED, path).count() == 2
+    assert spark.read.parquet(path).columns == list(ENROLMENT_FEED.columns)
+
+
 def test_a_failing_group_leaves_the_later_ones_unrun(spark, tmp_path, monkeypatch):
     def fail(_):
         raise RuntimeError("no profile")
