@@ -7,8 +7,8 @@ micro-batches, so multi-line survey records are assembled inside one batch.
 
 Exactly-once output comes from the streaming checkpoint plus idempotent
 batch writes: every micro-batch writes its rows into the partition
-`ingest_batch=<id>` of the good and bad tables with dynamic partition
-overwrite, so a batch replayed after a crash replaces its own partial output
+`ingest_batch=<id>` of the good and bad tables, overwriting what is
+there, so a batch replayed after a crash replaces its own partial output
 instead of adding to it. Progress (which files were read) is recorded in the
 checkpoint folder, so a restarted query resumes with the next file.
 
@@ -80,21 +80,14 @@ def _batch_writer(layout: Layout, good_path: str, bad_path: str, to_lines=None):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         lines = to_lines(batch) if to_lines else batch
-        parsed = parse_lines(lines, layout).select(*columns).withColumn(
-            BATCH_COLUMN, F.lit(batch_id).cast("bigint")
-        )
-        parsed = parsed.persist()
+        parsed = parse_lines(lines, layout).select(*columns).persist()
         try:
             for path, rows in (
                 (good_path, parsed.where(F.col(CORRUPT_COLUMN).isNull())),
                 (bad_path, parsed.where(F.col(CORRUPT_COLUMN).isNotNull())),
             ):
-                (
-                    rows.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(BATCH_COLUMN)
-                    .parquet(path)
-                )
+                # Straight into the batch's own folder: rows are not sorted by a column that is the same for all.
+                rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
         finally:
             parsed.unpersist()
 

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from tally.plans.feed_ingest import dropmalformed_load
-from tally.sources.layouts import SURVEY
+from tally.sources.layouts import ENROLMENT_FEED, SURVEY
 from tally.streaming import feeds
 from tests.conftest import as_bag
 
@@ -162,3 +162,15 @@ def test_closed_days_leave_the_running_totals(spark, work):
     # The last batch saw the days open before it, its own day and another late line.
     last = spark.read.parquet(f"{root}/cp-open-days/{feeds.BATCH_COLUMN}=9").where("tally_day IS NOT NULL")
     assert sorted(r.tally_day.day for r in last.collect()) == [1, 7, 8, 9, 10]
+
+
+def test_a_batch_that_is_run_again_replaces_all_its_rows(spark, tmp_path):
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    write = feeds._batch_writer(ENROLMENT_FEED, good, bad)
+    rows = [("a.csv", 1, _feed_line("20150101", "S1", "5")), ("a.csv", 2, "bad,line")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    write(lines, 3)
+    assert feeds.read_ingested(spark, bad).count() == 1
+    write(lines.where("line_no = 1"), 3)
+    assert feeds.read_ingested(spark, good).count() == 1
+    assert feeds.read_ingested(spark, bad).count() == 0
