@@ -63,9 +63,13 @@ def quoted_section_pattern(delimiter: str = ",", quote: str = '"') -> str:
 
 
 def field_count(record: Column, delimiter: str = ",", quote: str = '"') -> Column:
-    """Number of fields of a record under the quoting rules (an int)."""
+    """Number of fields of a record under the quoting rules (an int).
+
+    The pattern only runs on records that hold a quote.
+    """
     stripped = F.regexp_replace(record, quoted_section_pattern(delimiter, quote), "$1")
-    return F.size(F.split(stripped, _regex_escape(delimiter), -1)).cast("int")
+    unquoted = F.when(record.contains(quote), stripped).otherwise(record)
+    return F.size(F.split(unquoted, _regex_escape(delimiter), -1)).cast("int")
 
 
 def _without_cr(text: Column) -> Column:

@@ -97,3 +97,11 @@ def test_first_record_is_header_even_after_blank_lines(spark):
     marked = mark_first_record(recs, first_record_lines(lines, "text"))
     got = sorted((r.file_name, r.line_no, r.is_header) for r in marked.collect())
     assert got == [("h.csv", 3, True), ("h.csv", 4, False)]
+
+
+def test_only_records_with_a_quote_meet_the_pattern(spark):
+    records = spark.createDataFrame([("a,b,,",), ('"a,b",c',), ('a"b,c"',), ("",), (None,)], "record string")
+    counted = records.select(field_count(F.col("record")).alias("n"))
+    assert [r.n for r in counted.collect()] == [4, 2, 2, 1, None]
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 < plan.find("WHEN Contains(record") < plan.find("regexp_replace")
