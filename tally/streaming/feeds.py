@@ -40,6 +40,8 @@ BATCH_COLUMN = "ingest_batch"
 DEFAULT_FILES_PER_BATCH = 8
 # Files are taken by arrival order however old their timestamps are.
 MAX_FILE_AGE = "36500d"
+# Running totals are a row per key, and every micro-batch commits one state store per partition, however few keys it has.
+TOTALS_PARTITIONS = 8
 
 
 def lines_schema(layout: Layout) -> StructType:
@@ -248,7 +250,14 @@ def _start_totals(
         .queryName(f"{name}-{abs(hash(checkpoint_dir)) % 10**8}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start()
+    # A stream keeps the settings it starts with, and its checkpoint the number of partitions.
+    conf, setting = totals.sparkSession.conf, "spark.sql.shuffle.partitions"
+    partitions = conf.get(setting)
+    conf.set(setting, min(int(partitions), TOTALS_PARTITIONS))
+    try:
+        return writer.start()
+    finally:
+        conf.set(setting, partitions)
 
 
 def start_state_totals_stream(

@@ -122,6 +122,25 @@ def test_running_totals_and_watermark(spark, work):
     assert final == {dt.date(2015, 1, 1): (2, 5, 2), dt.date(2015, 1, 5): (1, 7, 1)}
 
 
+def test_running_totals_keep_few_state_stores(spark, work):
+    """However many partitions the session shuffles into; its own setting stays as it was."""
+    root, landing = work
+    name, setting = min(FEED_FILES), "spark.sql.shuffle.partitions"
+    _write_lines(landing, name, FEED_FILES[name], 1_500_000_000)
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 20)
+    try:
+        query = feeds.start_daily_totals_stream(spark, landing, f"{root}/days", f"{root}/cp")
+        assert spark.conf.get(setting) == "20"
+        query.awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
+    assert query.exception() is None
+    stores = [s for s in os.listdir(f"{root}/cp/state/0") if s.isdigit()]
+    assert len(stores) == feeds.TOTALS_PARTITIONS < 20
+    assert feeds.read_latest_totals(spark, f"{root}/days").first()["n_records"] == 2
+
+
 @pytest.mark.parametrize("files_per_batch", [1, 2, 10])
 def test_closed_days_do_not_depend_on_batches(spark, work, files_per_batch):
     """Files with equal arrival times, and files that land out of order while their day is open."""
