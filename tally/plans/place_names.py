conformed_enrolments: shuffle only the rows whose place gets another spelling

Symptom: publishing the tally table with one spelling per place shuffled every row in full, about nine times the size of the files it read.
Evidence: over 0.04 GB (3.6 million rows) one join of all rows with the table of spellings wrote 378 of 384 MB of shuffle data, and trimming three place names in every row took much of the CPU time.
Fix: names are trimmed and compared once per distinct written place. Rows are told apart by a hash of their place, of which at most 2^20 values are broadcast at any table size; rows with the right spelling pass straight through, only the others are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 843 -> 644 s, shuffle 3.25 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.56 GB, longest task 29 -> 21 s, peak JVM execution memory of a task 101 -> 102 MB; at 6 GB of input CPU 3832 -> 2833 s, shuffle 19.47 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 9.37 GB, longest task 38 -> 48 s, peak JVM execution memory of a task 101 -> 102 MB; with hot keys, at 1 GB of input CPU 836 -> 617 s, shuffle 3.28 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.55 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions import strip_white_space
@@ -17,37 +17,35 @@ from tally.sinks.parquet import publish_parquet
 from tally.sources.tables import load_enrolments
 
 LEVELS = ("state", "district", "sub_district")
+# Most hash values that are broadcast to find the rows with a place to respell, a power of two.
+RESPELT_HASHES = 1 << 20
 
 
-def same_place(left: DataFrame, right: DataFrame, keys: list[str]):
-    """Both sides name the same place, where NULL equals NULL."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
-
-def place_spellings(tidy: DataFrame) -> DataFrame:
-    """Each place (`<level>_key` columns) with the spelling to use at each level.
+def place_spellings(enrolments: DataFrame) -> DataFrame:
+    """Each place as written (LEVELS) with the spelling to use at each level (`use_<level>`).
 
     The most frequent spelling wins, of equally frequent ones the smallest. Rows are counted once
     per written place; all else works on those counts.
     """
     keys = [f"{level}_key" for level in LEVELS]
-    written = tidy.groupBy(*keys, *LEVELS).agg(F.count(F.lit(1)).alias("n"))
-    places = None
-    for depth in range(len(LEVELS), 0, -1):
-        level, within = LEVELS[depth - 1], keys[:depth]
+    written = (
+        enrolments.groupBy(*LEVELS)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumns({f"tidy_{level}": strip_white_space(level) for level in LEVELS})
+        .withColumns({f"{level}_key": F.lower(f"tidy_{level}") for level in LEVELS})
+    )
+    places = written.select(*LEVELS, *keys)
+    for depth, level in enumerate(LEVELS, start=1):
+        within, tidy = keys[:depth], f"tidy_{level}"
         spelling = (
-            written.groupBy(*within, level)
+            written.groupBy(*within, tidy)
             .agg(F.sum("n").alias("n"))
-            .groupBy(*within)
-            .agg(F.min(F.struct(-F.col("n"), F.col(level))).getField(level).alias(level))
+            .groupBy(*[F.col(key).alias(f"use_{key}") for key in within])
+            .agg(F.min(F.struct(-F.col("n"), F.col(tidy))).getField(tidy).alias(f"use_{level}"))
         )
-        if places is None:
-            places = spelling
-        else:
-            places = places.join(spelling, same_place(places, spelling, within)).select(
-                *[places[c] for c in places.columns], spelling[level]
-            )
-    return places
+        same = [F.col(key).eqNullSafe(F.col(f"use_{key}")) for key in within]
+        places = places.join(spelling, reduce(Column.__and__, same)).drop(*[f"use_{key}" for key in within])
+    return places.drop(*keys)
 
 
 def conformed_enrolments(enrolments: DataFrame) -> DataFrame:
@@ -56,14 +54,24 @@ def conformed_enrolments(enrolments: DataFrame) -> DataFrame:
     Outer white space goes from places and gender, and gender is in upper case. Names that differ
     in case alone are one place, judged within its parent. NULL stays NULL and, as a parent, is a
     place of its own. Running it on its own result changes nothing.
+
+    Most rows have the right spelling already. The others are told by a hash of their place, of
+    which at most RESPELT_HASHES values are broadcast, so only they are shuffled to be respelt.
     """
-    tidy = enrolments.withColumns(
-        {level: strip_white_space(level) for level in LEVELS}
-        | {"gender": F.upper(strip_white_space("gender"))}
-    ).withColumns({f"{level}_key": F.lower(level) for level in LEVELS})
-    places = place_spellings(tidy)
-    joined = tidy.join(places, same_place(tidy, places, [f"{level}_key" for level in LEVELS]))
-    return joined.select(*[places[c] if c in LEVELS else tidy[c] for c in enrolments.columns])
+    differs = [~F.col(level).eqNullSafe(F.col(f"use_{level}")) for level in LEVELS]
+    respelt = place_spellings(enrolments).where(reduce(Column.__or__, differs))
+    place_hash = F.xxhash64(*LEVELS).bitwiseAND(F.lit(RESPELT_HASHES - 1)).alias("place_hash")
+    hashes = F.broadcast(respelt.select(place_hash).distinct())
+    rows = enrolments.select("*", place_hash)
+    right = rows.join(hashes, "place_hash", "left_anti").select(*enrolments.columns)
+
+    respelt = respelt.withColumnsRenamed({level: f"written_{level}" for level in LEVELS})
+    same = [F.col(level).eqNullSafe(F.col(f"written_{level}")) for level in LEVELS]
+    looked_up = rows.join(hashes, "place_hash", "left_semi").join(respelt, reduce(Column.__and__, same), "left")
+    # Another place can have the same hash value; it has no match and stays as it is.
+    use = {level: F.coalesce(f"use_{level}", level).alias(level) for level in LEVELS}
+    conformed = right.union(looked_up.select(*[use.get(c, F.col(c)) for c in enrolments.columns]))
+    return conformed.withColumn("gender", F.upper(strip_white_space("gender")))
 
 
 def conformed_enrolments_at(spark: SparkSession, base_dir: str) -> DataFrame:

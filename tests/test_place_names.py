@@ -2,9 +2,11 @@
 
 import collections
 import os
+import random
 
 import pytest
 
+from tally.plans import place_names
 from tally.plans.place_names import conformed_enrolments
 from tally.sources.tables import load_enrolments
 from tests.conftest import as_bag
@@ -48,6 +50,18 @@ def test_spelling_is_chosen_within_the_parent(spark):
     assert conformed_enrolments(table.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("hashes", [1, place_names.RESPELT_HASHES])
+def test_places_that_share_a_hash_are_told_apart(spark, monkeypatch, hashes):
+    monkeypatch.setattr(place_names, "RESPELT_HASHES", hashes)
+    # Places made up for the test; many rows come twice.
+    draw = random.Random(4)
+    names = ["Goa", "Goa", "GOA", " goa\u00a0", "Élan", "ÉLAN", "", " ", None]
+    rows = [tuple(draw.choice(names) for _ in range(3)) + (draw.choice(["m", "F ", None]),) for _ in range(300)]
+    table = spark.createDataFrame(rows * 2, "state string, district string, sub_district string, gender string")
+    expected = conformed([r.asDict() for r in table.collect()])
+    assert as_bag(conformed_enrolments(table).collect()) == as_bag(expected)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_tally_table(spark, data_root, folder):
     table = load_enrolments(spark, os.path.join(data_root, folder))

@@ -9,6 +9,7 @@ import pytest
 from tally.plans import enrolment_breakdowns as b
 from tally.plans import enrolment_quality as q
 from tally.plans import enrolment_reports as r
+from tally.plans.place_names import conformed_enrolments
 
 
 def physical(df) -> str:
@@ -56,6 +57,14 @@ def test_filters_reach_the_scan(tally):
     assert "PushedFilters: [In(state" in plan or "PushedFilters: [IsNotNull(state), In(state" in plan
 
 
+def test_only_rows_to_respell_are_shuffled(tally):
+    plan = physical(conformed_enrolments(tally))
+    for kind in ("LeftAnti", "LeftSemi"):
+        # The rows come straight from the scan to the join that tells them apart.
+        rows = plan.split(f"{kind}, BuildRight", 1)[1].split("FileScan", 1)[0]
+        assert "Exchange" not in rows
+
+
 def test_multi_line_parse_shuffles_lines_by_block_and_records_once(spark, data_root):
     import re
 
