agency_rejection_ratio: parse each count once, in code that the JVM can compile

Symptom: the report spent 1280 s of JVM CPU per GB, nearly all of it in the scan of the tally table.
Evidence: over 3.6 million rows the first stage took 53 of its 54 task seconds on the CPU. The filter on the counts parsed them again before the aggregation. Without that filter the same aggregation over 360,000 rows took 2.3 s instead of 13.1 s; generated methods above the JVM's size limit run uncompiled, which fits this jump.
Fix: rows without two usable counts are left out while adding up, not by a filter before it. Groups without any usable row are dropped after the aggregation, as before.
Effect: at 1 GB of input CPU 1121 -> 278 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 90 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5763 -> 901 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 135 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1034 -> 286 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 85 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -389,9 +389,17 @@ def agency_rejection_ratio(enrolments: DataFrame) -> DataFrame:
     typed = enrolments.select(
         "private_agency", "state", "gender", age_bucket(parse_count("age")).alias("bucket"),
         parse_count("generated").alias("gen_n"), parse_count("rejected").alias("rej_n"),
-    ).where("gen_n >= 0 AND rej_n >= 0")
-    parts = typed.groupBy("private_agency", *stratum).agg(
-        F.sum(F.col("gen_n") + F.col("rej_n")).alias("enr"), F.sum("rej_n").alias("rej")
+    )
+    # Rows are left out while adding up. A filter before it would parse the counts once more, and
+    # the generated code would be too long for the JVM to compile.
+    counted = (F.col("gen_n") >= 0) & (F.col("rej_n") >= 0)
+    parts = (
+        typed.groupBy("private_agency", *stratum)
+        .agg(
+            F.sum(F.when(counted, F.col("gen_n") + F.col("rej_n"))).alias("enr"),
+            F.sum(F.when(counted, F.col("rej_n"))).alias("rej"),
+        )
+        .where("enr IS NOT NULL")
     )
     everyone = Window.partitionBy(*stratum)
     rate = F.try_divide(F.sum("rej").over(everyone).cast("double"), F.sum("enr").over(everyone).cast("double"))

@@ -154,6 +154,8 @@ def test_rejection_ratio_compares_agencies_within_each_group(spark):
         ("C", "S1", "F", "31", None, "9"),
         ("C", "S1", "F", "31", "9", "-9"),
         (None, "S3", "T", None, "0", "0"),
+        # An agency without any usable row is left out.
+        ("D", "S1", "F", "31", "x", "1"),
     ]
     rows = [("20200101", "R", a, s, "D", "SD", "1", g, age, gen, rej, "0", "0") for a, s, g, age, gen, rej in counts]
     got = breakdowns.agency_rejection_ratio(tally_frame(spark, rows)).collect()

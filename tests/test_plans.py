@@ -65,6 +65,11 @@ def test_only_rows_to_respell_are_shuffled(tally):
         assert "Exchange" not in rows
 
 
+def test_rejection_ratio_parses_counts_once(tally):
+    plan = physical(b.agency_rejection_ratio(tally))
+    assert "Filter" not in plan.rsplit("partial_sum", 1)[1]
+
+
 def test_multi_line_parse_shuffles_lines_by_block_and_records_once(spark, data_root):
     import re
 
