missing_places_filled: look up only rows that lack a place

Symptom: filling in missing places shuffled every row in full twice, about seventeen times the size of the files it read.
Evidence: over 0.04 GB (3.6 million rows) joining all rows with the places to fill in wrote 220 MB of shuffle data, although 1.3 % of them lack a place; joining them with the spellings before wrote 378 MB, and a narrow copy of them 105 MB.
Fix: complete rows are passed on, only rows that lack a place are joined. The other two shuffles went with the change to conformed_enrolments, on whose rows this works.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1166 -> 951 s, shuffle 6.04 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 3.19 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 101 -> 102 MB; at 6 GB of input CPU 5797 -> 3677 s, shuffle 36.02 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 19.12 GB, longest task 48 -> 52 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1148 -> 1031 s, shuffle 6.16 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 3.15 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -18,7 +18,8 @@ def missing_places_filled(conformed: DataFrame) -> DataFrame:
 
     A row that lacks a state, district or sub-district is matched with the complete places of its
     six-digit postal code that agree with what it has, ignoring case. What all of them have in
-    common is filled in. Each combination of places is looked up once, not each row.
+    common is filled in. Each combination of places is looked up once, not each row, and complete
+    rows are passed on without a look-up.
     """
     places = ["pincode", *LEVELS]
     combinations = conformed.select(*places).distinct()
@@ -37,13 +38,14 @@ def missing_places_filled(conformed: DataFrame) -> DataFrame:
     )
     common = common.withColumnsRenamed({p: f"given_{p}" for p in places})
     same = [F.col(p).eqNullSafe(F.col(f"given_{p}")) for p in places]
-    joined = conformed.join(common, reduce(Column.__and__, same), "left")
+    joined = conformed.where(lacking).join(common, reduce(Column.__and__, same), "left")
     filled = {v: F.coalesce(f"common_{v}", v).alias(v) for v in LEVELS}
     gained = [(F.col(v).isNull() & F.col(f"common_{v}").isNotNull()).cast("int") for v in LEVELS]
-    return joined.select(
+    looked_up = joined.select(
         *[filled.get(c, F.col(c)) for c in conformed.columns],
         reduce(Column.__add__, gained).alias("n_filled"),
     )
+    return conformed.where(~lacking).withColumn("n_filled", F.lit(0)).union(looked_up)
 
 
 def one_slip_apart(a: Column, b: Column) -> Column:

@@ -10,6 +10,7 @@ from tally.plans import enrolment_breakdowns as b
 from tally.plans import enrolment_quality as q
 from tally.plans import enrolment_reports as r
 from tally.plans.place_names import conformed_enrolments
+from tally.plans.place_repair import missing_places_filled
 
 
 def physical(df) -> str:
@@ -65,6 +66,12 @@ def test_only_rows_to_respell_are_shuffled(tally):
         assert "Exchange" not in rows
 
 
+def test_complete_places_are_not_looked_up(tally):
+    plan = physical(missing_places_filled(tally))
+    complete = plan.split("Union", 1)[1].split("FileScan", 1)[0]
+    assert "Exchange" not in complete and "Join" not in complete
+
+
 def test_rejection_ratio_parses_counts_once(tally):
     plan = physical(b.agency_rejection_ratio(tally))
     assert "Filter" not in plan.rsplit("partial_sum", 1)[1]
