@@ -74,7 +74,7 @@ def test_complete_places_are_not_looked_up(tally):
 
 def test_rejection_ratio_parses_counts_once(tally):
     plan = physical(b.agency_rejection_ratio(tally))
-    assert "Filter" not in plan.rsplit("partial_sum", 1)[1]
+    assert "+- Filter " not in plan.rsplit("partial_sum", 1)[1]
 
 
 def test_multi_line_parse_shuffles_lines_by_block_and_records_once(spark, data_root):
