missing_places_filled: work out the places to respell once

Symptom: the plan held the table of respelt places twelve times, and the driver's peak had grown to 1422 MB.
Evidence: 188 aggregations and 178 shuffles stood in the plan, most of them copies of the same small table, which conformed_enrolments uses in three joins and this query four times over.
Fix: conformed_enrolments writes the respelt places to the checkpoint folder once and joins with that. It therefore runs a job as soon as it is called.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1166 -> 951 s, shuffle 6.04 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 3.19 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 101 -> 102 MB; at 6 GB of input CPU 5797 -> 3677 s, shuffle 36.02 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 6.21 -> 19.12 GB, longest task 48 -> 52 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1148 -> 1031 s, shuffle 6.16 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 3.15 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 101 -> 102 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions import strip_white_space
-from tally.session import run_dir
+from tally.session import run_dir, saved
 from tally.sinks.parquet import publish_parquet
 from tally.sources.tables import load_enrolments
 
@@ -59,7 +59,8 @@ def conformed_enrolments(enrolments: DataFrame) -> DataFrame:
     which at most RESPELT_HASHES values are broadcast, so only they are shuffled to be respelt.
     """
     differs = [~F.col(level).eqNullSafe(F.col(f"use_{level}")) for level in LEVELS]
-    respelt = place_spellings(enrolments).where(reduce(Column.__or__, differs))
+    # Several joins use this small table, so it is worked out once and kept in the checkpoint folder.
+    respelt = saved(place_spellings(enrolments).where(reduce(Column.__or__, differs)))
     place_hash = F.xxhash64(*LEVELS).bitwiseAND(F.lit(RESPELT_HASHES - 1)).alias("place_hash")
     hashes = F.broadcast(respelt.select(place_hash).distinct())
     rows = enrolments.select("*", place_hash)

@@ -66,6 +66,10 @@ def test_only_rows_to_respell_are_shuffled(tally):
         assert "Exchange" not in rows
 
 
+def test_spellings_are_worked_out_once(tally):
+    assert "partial_count" not in physical(missing_places_filled(conformed_enrolments(tally)))
+
+
 def test_complete_places_are_not_looked_up(tally):
     plan = physical(missing_places_filled(tally))
     complete = plan.split("Union", 1)[1].split("FileScan", 1)[0]
